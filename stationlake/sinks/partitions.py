@@ -58,8 +58,13 @@ class MonthPartitionedTable:
     def _stored(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(self.partition_column, T.DateType())])
 
-    def _partition_path(self, month: dt.date) -> str:
-        return os.path.join(self.path, f"{self.partition_column}={month.isoformat()}")
+    def _partition_name(self, month: dt.date | None) -> str:
+        # Spark stores rows whose partition value is null under this folder name.
+        value = month.isoformat() if month is not None else "__HIVE_DEFAULT_PARTITION__"
+        return f"{self.partition_column}={value}"
+
+    def _partition_path(self, month: dt.date | None) -> str:
+        return os.path.join(self.path, self._partition_name(month))
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -80,15 +85,15 @@ class MonthPartitionedTable:
         self.ensure(spark)
         return spark.read.schema(self._stored()).parquet(self.path).select(*self.schema.fieldNames())
 
-    def read_months(self, spark: SparkSession, months: Sequence[dt.date]) -> DataFrame:
-        """Rows of the named months only; absent months contribute nothing.
+    def read_months(self, spark: SparkSession, months: Sequence[dt.date | None]) -> DataFrame:
+        """Rows of the named months only (``None`` names the null month).
 
-        One glob over the partition folders with ``basePath`` avoids listing
-        the whole table.
+        Absent months contribute nothing.  One glob over the partition
+        folders with ``basePath`` avoids listing the whole table.
         """
         if not months:
             return spark.createDataFrame([], self.schema)
-        names = ",".join(f"{self.partition_column}={m.isoformat()}" for m in sorted(set(months)))
+        names = ",".join(self._partition_name(m) for m in set(months))
         try:
             return (
                 spark.read.schema(self._stored())
@@ -124,17 +129,21 @@ class MonthPartitionedTable:
         ``touched`` lists the keys (which include the date column) whose rows
         are replaced, also when no new row carries them; ``new_rows`` must
         only carry touched keys.  Rows of other keys in the same months
-        survive, and other months are neither read nor written.
+        survive, and other months are neither read nor written.  Keys match
+        null-safely: a null key part is a value of its own.
         """
         self.ensure(spark)
         touched = touched.select(*key_cols).distinct()
-        months = sorted(
-            r[0] for r in touched.select(self.month_of(self.date_column)).distinct().collect() if r[0] is not None
-        )
+        months = [r[0] for r in touched.select(self.month_of(self.date_column)).distinct().collect()]
         if not months:
             return
         existing = self.read_months(spark, months)
-        survivors = existing.join(touched, list(key_cols), "left_anti")
+        renamed = touched.select(*[F.col(c).alias(f"_t_{c}") for c in key_cols])
+        match = None
+        for c in key_cols:
+            term = F.col(c).eqNullSafe(F.col(f"_t_{c}"))
+            match = term if match is None else match & term
+        survivors = existing.join(renamed, match, "left_anti")
         content = survivors.unionByName(new_rows.select(*self.schema.fieldNames()))
         staging = MonthPartitionedTable(
             os.path.join(new_scratch(spark, "stage"), "content"), self.schema, self.date_column
