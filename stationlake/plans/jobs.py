@@ -281,10 +281,14 @@ def gated_build(spark: SparkSession, steps: Sequence[ModelStep], checks: Sequenc
     return report, built
 
 
-def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Rebuild silver and the wide star schema from the raw table, gated by checks."""
+def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True,
+                    raw: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rebuild silver and the wide star schema from the raw table, gated by checks.
+
+    ``raw`` overrides the workspace's raw table as the source.
+    """
     steps = [
-        ModelStep("raw", lambda m: read_raw(spark, ws)),
+        ModelStep("raw", lambda m: raw if raw is not None else read_raw(spark, ws)),
         ModelStep("silver", lambda m: sink.publish_view(
             _stage(spark, staging.silver_warehouse(m["raw"]), "silver"), "stg_observations")),
         ModelStep("dim_station", lambda m: sink.replace_table(marts.dim_station(m["silver"]), ws.warehouse("dim_station"))),
@@ -296,10 +300,16 @@ def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True) -> tu
     return gated_build(spark, steps, quality.WAREHOUSE_CHECKS, quality.WAREHOUSE_INPUTS, gate)
 
 
-def build_lake(spark: SparkSession, ws: Workspace, gate: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Rebuild lake silver, both dimensions and the published long fact from the store."""
+def build_lake(spark: SparkSession, ws: Workspace, gate: bool = True,
+               objects: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rebuild lake silver, both dimensions and the published long fact from the store.
+
+    ``objects`` overrides the workspace's landing store as the source of
+    current objects.
+    """
+    source = (lambda: objects) if objects is not None else (lambda: read_store(spark, ws))
     steps = [
-        ModelStep("silver", lambda m: _stage(spark, staging.silver_lake(read_store(spark, ws)), "silver_lake")),
+        ModelStep("silver", lambda m: _stage(spark, staging.silver_lake(source()), "silver_lake")),
         ModelStep("dim_station", lambda m: sink.replace_table(marts.dim_station(m["silver"]), ws.lake("dim_station"))),
         ModelStep("dim_date", lambda m: sink.replace_table(
             marts.dim_date(m["silver"], padded_names=False), ws.lake("dim_date"))),

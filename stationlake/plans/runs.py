@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import marts
 from stationlake.plans import jobs
-from stationlake.sources import inventory
+from stationlake.sources import bronze, inventory
 from stationlake.sources import tables as src
 
 # A fully landed day: every configured station has an object for it.
@@ -37,6 +36,10 @@ def latest_scheduled_run(spark: SparkSession, tables_dir: str) -> dt.date:
     return cal.where(F.col("mode") == "scheduled").agg(F.max("run_date")).first()[0]
 
 
+def _current(spark, tables_dir):
+    return bronze.current_objects(src.bronze_objects(spark, tables_dir))
+
+
 def _configured(spark, tables_dir):
     return src.configured_stations(src.station_list(spark, tables_dir))
 
@@ -133,6 +136,20 @@ def reload_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of the gold folder that a lake build publishes, with their sizes."""
-    ws = _workspace(spark, tables_dir, "inventory")
-    jobs.build_lake(spark, ws, gate=False)
+    ws = jobs.new_workspace(spark, "inventory")
+    jobs.build_lake(spark, ws, gate=False, objects=_current(spark, tables_dir))
     return inventory.list_files(spark, ws.gold)
+
+
+def quality_report_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All warehouse checks over the raw table, silver and the wide star schema, ungated."""
+    ws = jobs.new_workspace(spark, "quality-warehouse")
+    report, _ = jobs.build_warehouse(spark, ws, gate=False, raw=src.raw_readings(spark, tables_dir))
+    return report
+
+
+def quality_report_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lake checks over lake silver and the long star schema, ungated."""
+    ws = jobs.new_workspace(spark, "quality-lake")
+    report, _ = jobs.build_lake(spark, ws, gate=False, objects=_current(spark, tables_dir))
+    return report
