@@ -99,6 +99,12 @@ def silver_warehouse(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
         F.col("value").cast(schemas.WAREHOUSE_VALUE).alias("reading_value"),
         F.col("ingestion_date").cast("date").alias("ingestion_date"),
     ).where(F.col("reading_value").isNotNull())
+    # Hash-partition by station and day once: both the revision aggregate
+    # (station, day, datatype) and the wide pivot (station, day) then run in
+    # this partitioning, so silver-to-fact costs one shuffle, not two.
+    # Versions of one reading arrive in different loads, so a map-side
+    # pre-combine would save little; a hot station still spreads over days.
+    typed = typed.repartition("station_id", "observation_date")
     latest = latest_versions(typed, value_col="reading_value")
     return latest.where(within_bound("datatype", "reading_value", bound, bounded)).select(
         *[f.name for f in schemas.SILVER_WAREHOUSE.fields]

@@ -65,9 +65,7 @@ def fact_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_bronze_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The object each landed key currently holds, with its version count."""
     log = src.bronze_objects(spark, tables_dir)
-    cur = bronze.current_objects(log)
-    versions = bronze.object_versions(log).select(*bronze.OBJECT_KEY, "versions")
-    return cur.join(versions, bronze.OBJECT_KEY, "inner").select(
+    return bronze.object_versions(log).select(
         "station_id",
         "ingestion_date",
         object_key("station_id", "ingestion_date").alias("object_key"),

@@ -27,10 +27,12 @@ def current_objects(log: DataFrame) -> DataFrame:
 
 
 def object_versions(log: DataFrame) -> DataFrame:
-    """Per object key, the number of distinct (written_at, body) versions.
+    """Per object key, its distinct (written_at, body) versions and current object.
 
     Exact repeated writes count once.  The log is hash-partitioned on the key
-    once, and both the de-duplication and the count run in that partitioning.
+    once; the de-duplication, the counts and the current object (latest
+    write, ties to the greatest body) all run in that partitioning, so the
+    bodies cross the network a single time.
     """
     return (
         log.repartition(*OBJECT_KEY)
@@ -42,6 +44,11 @@ def object_versions(log: DataFrame) -> DataFrame:
             F.min("written_at").alias("first_written"),
             F.max("written_at").alias("last_written"),
             F.count_distinct("body").alias("distinct_bodies"),
+            F.max(F.struct("written_at", "body")).alias("_cur"),
+        )
+        .select(
+            *OBJECT_KEY, "versions", "first_written", "last_written", "distinct_bodies",
+            F.col("_cur.written_at").alias("written_at"), F.col("_cur.body").alias("body"),
         )
     )
 
