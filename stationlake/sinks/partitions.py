@@ -109,9 +109,21 @@ class MonthPartitionedTable:
         months = sorted({d.replace(day=1) for d in dates})
         return self.read_months(spark, months).where(F.col(self.date_column).isin(*dates))
 
+    def _layout_key(self) -> list[str]:
+        """Partition column, then station and date where the table has them."""
+        names = self.schema.fieldNames()
+        return [self.partition_column, *[c for c in ("station_id", self.date_column) if c in names]]
+
     def _write(self, df: DataFrame, mode: str, dynamic: bool, path: str | None = None) -> None:
         out = df.select(*self.schema.fieldNames(), self.month_of(self.date_column).alias(self.partition_column))
-        writer = out.repartition(self.partition_column).write.mode(mode)
+        # Range partitioning on (month, station, day) sends each month to a
+        # run of adjacent tasks sized by its volume: a busy month (or a hot
+        # station within it) spreads over several tasks instead of one, and
+        # quiet months share a task, so files per month stay few.  Sorting by
+        # the same key gives the writer its partition order and tight
+        # row-group statistics on station and day for later scans.
+        key = self._layout_key()
+        writer = out.repartitionByRange(*key).sortWithinPartitions(*key).write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         elif mode == "overwrite":
