@@ -3,8 +3,9 @@
 Each function copies the given tables into a new workspace under the shared
 checkpoint folder (the landing store from the landing log, the raw table
 from the raw readings), runs the job there, and returns what the job
-reports.  Defaults follow the run calendar: a daily run takes the latest
-scheduled run date, a backfill the calendar's backfill range.
+reports.  Defaults are derived from the tables: a daily run takes the
+calendar's latest scheduled run date, a load the last day every configured
+station has landed, and a backfill the widest range the calendar requests.
 """
 
 from __future__ import annotations
@@ -18,17 +19,10 @@ from stationlake.plans import jobs
 from stationlake.sources import bronze, inventory
 from stationlake.sources import tables as src
 
-# A fully landed day: every configured station has an object for it.
-LOAD_DATE = dt.date(2024, 11, 30)
-
 # The range of days that sequential daily loads replay by default.
 SEQUENTIAL_START = dt.date(2024, 11, 1)
 SEQUENTIAL_END = dt.date(2024, 11, 30)
 
-# Default backfill range, as requested by the run calendar.
-BACKFILL_START = dt.date(2024, 12, 21)
-BACKFILL_END = dt.date(2024, 12, 27)
-
 
 def latest_scheduled_run(spark: SparkSession, tables_dir: str) -> dt.date:
     """The most recent scheduled run date of the calendar."""
@@ -36,6 +30,58 @@ def latest_scheduled_run(spark: SparkSession, tables_dir: str) -> dt.date:
     return cal.where(F.col("mode") == "scheduled").agg(F.max("run_date")).first()[0]
 
 
+def last_fully_landed_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
+    """The latest day on which every configured station has a landed object.
+
+    Object keys are reduced to distinct (station, day) pairs of configured
+    stations and counted per day; the station list is small, so the
+    semi-join broadcasts it.  Without such a day, the latest landed day of
+    any configured station is returned (a load of it then reports what is
+    missing), or None when nothing has landed.
+    """
+    configured = _configured(spark, tables_dir)
+    keys = (
+        src.bronze_objects(spark, tables_dir)
+        .select(*bronze.OBJECT_KEY)
+        .join(configured, "station_id", "left_semi")
+        .distinct()
+    )
+    per_day = keys.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("stations"))
+    total = configured.count()
+    full, latest = per_day.agg(
+        F.max(F.when(F.col("stations") == total, F.col("ingestion_date"))),
+        F.max("ingestion_date"),
+    ).first()
+    return full or latest
+
+
+def calendar_backfill_range(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date] | None:
+    """The widest valid backfill range the run calendar requests.
+
+    Backfills that start after they end, or lack a bound, are skipped; among
+    equally wide ranges the one requested last wins.  None without any.
+    """
+    cal = src.run_calendar(spark, tables_dir)
+    valid = cal.where(
+        (F.col("mode") == "backfill") & (F.col("start_date") <= F.col("end_date"))
+    )
+    row = valid.orderBy(
+        F.datediff("end_date", "start_date").desc(), F.col("triggered_at").desc(), F.col("run_id").desc()
+    ).select("start_date", "end_date").first()
+    return (row.start_date, row.end_date) if row is not None else None
+
+
+def _backfill_range(spark: SparkSession, tables_dir: str, start: dt.date | None,
+                    end: dt.date | None) -> tuple[dt.date, dt.date]:
+    if start is not None and end is not None:
+        return start, end
+    requested = calendar_backfill_range(spark, tables_dir)
+    if requested is None:
+        day = latest_scheduled_run(spark, tables_dir)
+        requested = (day, day)
+    return (start or requested[0], end or requested[1])
+
+
 def _current(spark, tables_dir):
     return bronze.current_objects(src.bronze_objects(spark, tables_dir))
 
@@ -61,9 +107,13 @@ def refresh_bronze(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
     return result.outcomes
 
 
-def load_raw_for_run_date(spark: SparkSession, tables_dir: str, run_date: dt.date = LOAD_DATE,
+def load_raw_for_run_date(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
                           lookback_days: int = 0) -> DataFrame:
-    """Replace the run date's raw partitions of every configured station."""
+    """Replace the run date's raw partitions of every configured station.
+
+    Without a run date, the last fully landed day is loaded.
+    """
+    run_date = run_date or last_fully_landed_day(spark, tables_dir)
     ws = _workspace(spark, tables_dir, "load", raw=True)
     return jobs.load_raw(spark, ws, _configured(spark, tables_dir), run_date, lookback_days)
 
@@ -88,9 +138,13 @@ def lake_daily_run(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
     )
 
 
-def backfill_warehouse(spark: SparkSession, tables_dir: str, start: dt.date = BACKFILL_START,
-                       end: dt.date = BACKFILL_END) -> DataFrame:
-    """Backfill a range of run dates into the warehouse; rows loaded per partition."""
+def backfill_warehouse(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
+    """Backfill a range of run dates into the warehouse; rows loaded per partition.
+
+    Without a range, the calendar's widest backfill request is run.
+    """
+    start, end = _backfill_range(spark, tables_dir, start, end)
     ws = _workspace(spark, tables_dir, "backfill-warehouse", raw=True)
     counts, _ = jobs.backfill_warehouse(
         spark, ws, _configured(spark, tables_dir), src.api_responses(spark, tables_dir), start, end
@@ -98,9 +152,13 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str, start: dt.date = BA
     return counts
 
 
-def backfill_lake(spark: SparkSession, tables_dir: str, start: dt.date = BACKFILL_START,
-                  end: dt.date = BACKFILL_END) -> DataFrame:
-    """Backfill a range of run dates into the lake; the published long fact."""
+def backfill_lake(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> DataFrame:
+    """Backfill a range of run dates into the lake; the published long fact.
+
+    Without a range, the calendar's widest backfill request is run.
+    """
+    start, end = _backfill_range(spark, tables_dir, start, end)
     ws = _workspace(spark, tables_dir, "backfill-lake")
     fact, _ = jobs.backfill_lake(
         spark, ws, _configured(spark, tables_dir), src.api_responses(spark, tables_dir), start, end
