@@ -102,8 +102,15 @@ def fact_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_long_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long fact with station id and date restored through its dimension keys."""
-    silver = _silver_lake(spark, tables_dir)
+    """Long fact with station id and date restored through its dimension keys.
+
+    Lake silver is written once under the checkpoint folder and read back:
+    the fact, both dimensions and the size checks before broadcasting them
+    then scan typed Parquet instead of parsing every payload again.
+    """
+    silver = sink.replace_table(
+        _silver_lake(spark, tables_dir), os.path.join(new_scratch(spark, "silver_lake"), "silver_lake")
+    )
     fact = marts.fact_long(silver)
     return marts.resolve_fact_long(
         fact, marts.dim_station(silver), marts.dim_date(silver, padded_names=False)
