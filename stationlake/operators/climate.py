@@ -21,6 +21,9 @@ HDD_BASE = 18
 # Longest run of missing days that straight-line gap filling bridges.
 MAX_FILLED_GAP_DAYS = 3
 
+# First month of a snow season; a season is named by the year it starts in.
+SNOW_SEASON_START_MONTH = 7
+
 
 def _dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("observation_date").isNotNull())
@@ -145,6 +148,37 @@ def heating_degree_days(fact: DataFrame, base: float = HDD_BASE) -> DataFrame:
     )
 
 
+def snow_season_summary(fact: DataFrame, start_month: int = SNOW_SEASON_START_MONTH) -> DataFrame:
+    """Per station and snow season: snow days, total snowfall, first and last snow.
+
+    A season runs from ``start_month`` to the month before it in the next
+    year, so one winter is never split at New Year.  Only days reporting
+    snowfall count; a season with no such day has no row.
+    """
+    d = F.col("observation_date")
+    season = (F.year(d) - F.when(F.month(d) < start_month, 1).otherwise(0)).cast("int")
+    snowy = F.col(SNOW) > 0
+    reported = _dated(fact).where(F.col(SNOW).isNotNull())
+    return reported.groupBy("station_id", season.alias("season")).agg(
+        F.count(F.lit(1)).alias("reported_days"),
+        F.count(F.when(snowy, 1)).alias("snow_days"),
+        F.sum(SNOW).cast(schemas.WAREHOUSE_VALUE).alias("total_snowfall"),
+        F.min(F.when(snowy, d)).alias("first_snow"),
+        F.max(F.when(snowy, d)).alias("last_snow"),
+    )
+
+
+def diurnal_temperature_range(fact: DataFrame) -> DataFrame:
+    """Mean and widest daily spread between high and low per station and month."""
+    both = _ym(_dated(fact)).where(F.col(TMAX).isNotNull() & F.col(TMIN).isNotNull())
+    spread = F.col(TMAX) - F.col(TMIN)
+    return both.groupBy("station_id", "year", "month").agg(
+        F.avg(spread).cast("double").alias("avg_range"),
+        F.max(spread).cast("double").alias("max_range"),
+        F.count(F.lit(1)).alias("days_used"),
+    )
+
+
 def station_coverage(fact: DataFrame) -> DataFrame:
     """Days per station and year that carry each core measure."""
     out = (

@@ -52,6 +52,16 @@ def rolling_7day_precipitation(spark: SparkSession, tables_dir: str) -> DataFram
     return climate.rolling_7day_precipitation(_fact(spark, tables_dir))
 
 
+def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snow days, total snowfall and first and last snow per station and winter."""
+    return climate.snow_season_summary(_fact(spark, tables_dir))
+
+
+def diurnal_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and widest daily high-low spread per station and month."""
+    return climate.diurnal_temperature_range(_fact(spark, tables_dir))
+
+
 def temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily high against the station's mean for that calendar day."""
     return climate.temperature_anomaly(_fact(spark, tables_dir))
