@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake import schemas
 from stationlake.functions import dates as D
 from stationlake.functions import payload as P
 from stationlake.operators import staging
@@ -84,34 +85,55 @@ def bronze_raw_reconciliation(objects: DataFrame, raw: DataFrame) -> DataFrame:
 def variant_reconciliation(objects: DataFrame) -> DataFrame:
     """Warehouse against lake cleaning of the same landed readings.
 
-    Warehouse side: silver over the raw rows the objects flatten to.  Lake
-    side: lake silver rows per reading.  Readings are matched null-safely,
-    since a null date or datatype is a reading of its own.
+    Warehouse side: the value silver keeps for a reading (latest non-null
+    version, ties to the larger value, then the temperature bound).  Lake
+    side: how many lake silver rows the reading has, and how many are null.
+
+    Both sides group the same records by the same reading key, so one
+    aggregate computes them together: payloads are parsed once and shuffled
+    once, and no join is needed.  A null date or datatype groups as a
+    reading of its own.  Each record's day comes from the strict parser,
+    which fails the job on any other form, so it always equals the
+    warehouse's first-ten-characters day.
     """
-    warehouse = staging.silver_warehouse(staging.flatten_to_raw(objects)).select(
-        *staging.READING_KEY, F.col("reading_value").alias("warehouse_value")
+    recs = bronze.object_records(objects)
+    rows = recs.select(
+        "station_id",
+        D.parse_date_strict("rec_date").alias("observation_date"),
+        F.col("rec_datatype").alias("datatype"),
+        F.col("rec_value").cast(schemas.WAREHOUSE_VALUE).alias("raw_value"),
+        F.col("rec_value").cast(schemas.LAKE_VALUE).alias("value"),
+        "ingestion_date",
+    )
+    kept = F.when(
+        F.col("raw_value").isNotNull(),
+        F.struct(
+            F.col("ingestion_date").isNull().alias("undated"),
+            F.col("ingestion_date").alias("d"),
+            F.col("raw_value").alias("v"),
+        ),
     )
-    lake = staging.silver_lake(objects).groupBy(*staging.READING_KEY).agg(
+    per_reading = rows.groupBy(*staging.READING_KEY).agg(
+        F.max(kept).alias("_kept"),
         F.count(F.lit(1)).alias("lake_rows"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("lake_nulls"),
         F.max("value").alias("_lake_value"),
     )
-    lake = lake.select(*[F.col(c).alias(f"_l_{c}") for c in staging.READING_KEY], "lake_rows", "lake_nulls", "_lake_value")
-    cond = None
-    for c in staging.READING_KEY:
-        term = F.col(c).eqNullSafe(F.col(f"_l_{c}"))
-        cond = term if cond is None else cond & term
-    out = warehouse.join(lake, cond, "full_outer")
+    warehouse_value = F.when(
+        staging.within_bound("datatype", F.col("_kept.v")), F.col("_kept.v")
+    )
+    out = per_reading.select(
+        *staging.READING_KEY, warehouse_value.alias("warehouse_value"), "lake_rows", "lake_nulls", "_lake_value"
+    )
     agree = (
         F.col("warehouse_value").isNotNull()
-        & (F.coalesce(F.col("lake_rows"), F.lit(0)) == 1)
+        & (F.col("lake_rows") == 1)
         & (F.col("_lake_value") == F.col("warehouse_value"))
     )
-    in_warehouse = F.col("warehouse_value").isNotNull()
     return out.select(
-        *[F.when(in_warehouse, F.col(c)).otherwise(F.col(f"_l_{c}")).alias(c) for c in staging.READING_KEY],
+        *staging.READING_KEY,
         "warehouse_value",
-        F.coalesce(F.col("lake_rows"), F.lit(0)).cast("long").alias("lake_rows"),
-        F.coalesce(F.col("lake_nulls"), F.lit(0)).cast("long").alias("lake_nulls"),
+        F.col("lake_rows").cast("long").alias("lake_rows"),
+        F.col("lake_nulls").cast("long").alias("lake_nulls"),
         F.coalesce(agree, F.lit(False)).alias("agree"),
     )
