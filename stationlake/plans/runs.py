@@ -71,14 +71,23 @@ def calendar_backfill_range(spark: SparkSession, tables_dir: str) -> tuple[dt.da
     return (row.start_date, row.end_date) if row is not None else None
 
 
+# A range with no day in it: its start lies after its end.
+EMPTY_RANGE = (dt.date.max, dt.date.min)
+
+
 def _backfill_range(spark: SparkSession, tables_dir: str, start: dt.date | None,
                     end: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The given bounds, completed from the calendar's widest backfill request.
+
+    Without such a request the latest scheduled run date is used as a
+    one-day range, and without that the range is empty.
+    """
     if start is not None and end is not None:
         return start, end
     requested = calendar_backfill_range(spark, tables_dir)
     if requested is None:
         day = latest_scheduled_run(spark, tables_dir)
-        requested = (day, day)
+        requested = (day, day) if day is not None else EMPTY_RANGE
     return (start or requested[0], end or requested[1])
 
 
@@ -111,9 +120,12 @@ def load_raw_for_run_date(spark: SparkSession, tables_dir: str, run_date: dt.dat
                           lookback_days: int = 0) -> DataFrame:
     """Replace the run date's raw partitions of every configured station.
 
-    Without a run date, the last fully landed day is loaded.
+    Without a run date, the last fully landed day is loaded; when nothing
+    has landed for any configured station, nothing is loaded.
     """
     run_date = run_date or last_fully_landed_day(spark, tables_dir)
+    if run_date is None:
+        return spark.createDataFrame([], jobs.LOAD_COUNTS)
     ws = _workspace(spark, tables_dir, "load", raw=True)
     return jobs.load_raw(spark, ws, _configured(spark, tables_dir), run_date, lookback_days)
 

@@ -42,3 +42,12 @@ def test_backfill_range_given_bounds_win(spark):
     tables = helpers.tables_dir()
     start, end = dt.date(2024, 12, 5), dt.date(2024, 12, 4)
     assert runs._backfill_range(spark, tables, start, end) == (start, end)
+
+
+def test_backfill_range_without_any_request_is_empty(spark, tmp_path):
+    tables = helpers.tables_dir()
+    cal = spark.read.parquet(f"{tables}/run_calendar.parquet").where("mode = 'manual'")
+    folder = tmp_path / "tables"
+    cal.write.parquet(str(folder / "run_calendar.parquet"))
+    start, end = runs._backfill_range(spark, str(folder), None, None)
+    assert start > end
