@@ -3,8 +3,9 @@
 A :class:`Workspace` holds one deployment's tables under one folder:
 
 * ``bronze``: the landing store, one row per current object (station and
-  requested day), partitioned by requested day;
-* ``raw``: the warehouse raw table, partitioned by ingestion day;
+  requested day), partitioned by the requested day's month (or the day);
+* ``raw``: the warehouse raw table, partitioned by the ingestion day's
+  month (or the day);
 * ``warehouse``: silver, both dimensions and the wide fact, rebuilt in full;
 * ``lake``: the lake dimensions; ``gold``: the published long fact.
 
@@ -65,17 +66,27 @@ class MissingObjects(RunFailed):
 
 @dataclass(frozen=True)
 class Workspace:
-    """Locations of one deployment's tables."""
+    """Locations of one deployment's tables.
+
+    ``partition_unit`` splits the landing store and the raw table by month
+    (the default) or by day; a deployment whose raw table holds terabytes
+    per month chooses day, so that a daily load rewrites one day.
+    """
 
     root: str
+    partition_unit: str = "month"
 
     @property
-    def bronze(self) -> parts.MonthPartitionedTable:
-        return parts.MonthPartitionedTable(os.path.join(self.root, "bronze"), BRONZE_STORE, DATE_COLUMN)
+    def bronze(self) -> parts.DatePartitionedTable:
+        return parts.DatePartitionedTable(
+            os.path.join(self.root, "bronze"), BRONZE_STORE, DATE_COLUMN, self.partition_unit
+        )
 
     @property
-    def raw(self) -> parts.MonthPartitionedTable:
-        return parts.MonthPartitionedTable(os.path.join(self.root, "raw"), schemas.RAW_READINGS, DATE_COLUMN)
+    def raw(self) -> parts.DatePartitionedTable:
+        return parts.DatePartitionedTable(
+            os.path.join(self.root, "raw"), schemas.RAW_READINGS, DATE_COLUMN, self.partition_unit
+        )
 
     def warehouse(self, name: str) -> str:
         return os.path.join(self.root, "warehouse", name)
@@ -92,9 +103,9 @@ class Workspace:
         return os.path.join(self.gold, "fact_observations")
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> Workspace:
+def new_workspace(spark: SparkSession, purpose: str, partition_unit: str = "month") -> Workspace:
     """A fresh workspace under the shared checkpoint folder."""
-    return Workspace(new_scratch(spark, purpose))
+    return Workspace(new_scratch(spark, purpose), partition_unit)
 
 
 # Landing store.

@@ -9,10 +9,13 @@ with a dynamic partition overwrite that leaves every other partition
 untouched.  A touched partition whose new content is empty is cleared with a
 static overwrite of that one partition.
 
-Tables are partitioned by the month of a date column.  Whole-table scans
-(every build rereads the full raw table) dominate the cost of a run, so a
-month is rewritten rarely relative to how often everything is read, and
-thirty times fewer partitions keeps listings fast on object stores.
+Tables are partitioned by the month (default) or the day of a date column.
+Whole-table scans (every build rereads the full raw table) dominate the cost
+of a run, so rewriting a touched month is second-order, and thirty times
+fewer partitions keep listings fast and files large while a table is small
+or medium.  A very large table is better split by day: a daily load then
+rewrites one day, not a month, and every partition still holds many files'
+worth of rows.
 
 A rerun with the same inputs stages the same content and overwrites the same
 partitions, so replacements are idempotent and an interrupted one is
@@ -34,37 +37,53 @@ from pyspark.sql import types as T
 from stationlake.sinks.workspace import new_scratch
 
 
+# Partition units a table may be split by.
+PARTITION_UNITS = ("month", "day")
+
+
 @dataclass(frozen=True)
-class MonthPartitionedTable:
-    """A Parquet table at ``path`` partitioned by the month of ``date_column``.
+class DatePartitionedTable:
+    """A Parquet table at ``path`` partitioned by the month or day of ``date_column``.
 
     ``schema`` lists the data columns; the partition column
-    ``<date_column>_month`` (first day of the month) is derived on write and
-    dropped on read.
+    ``<date_column>_<unit>`` (the first day of the month, or the day itself)
+    is derived on write and dropped on read.
     """
 
     path: str
     schema: T.StructType
     date_column: str
+    unit: str = "month"
+
+    def __post_init__(self) -> None:
+        if self.unit not in PARTITION_UNITS:
+            raise ValueError(f"partition unit must be one of {PARTITION_UNITS}, not {self.unit!r}")
 
     @property
     def partition_column(self) -> str:
-        return f"{self.date_column}_month"
+        return f"{self.date_column}_{self.unit}"
 
-    def month_of(self, date: Column | str) -> Column:
+    def partition_of(self, date: Column | str) -> Column:
+        """The partition value of a date column."""
         d = F.col(date) if isinstance(date, str) else date
-        return F.trunc(d, "month")
+        return F.trunc(d, "month") if self.unit == "month" else d
+
+    def partition_value(self, day: dt.date | None) -> dt.date | None:
+        """The partition value of one day (``None`` for a null day)."""
+        if day is None or self.unit == "day":
+            return day
+        return day.replace(day=1)
 
     def _stored(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(self.partition_column, T.DateType())])
 
-    def _partition_name(self, month: dt.date | None) -> str:
+    def _partition_name(self, value: dt.date | None) -> str:
         # Spark stores rows whose partition value is null under this folder name.
-        value = month.isoformat() if month is not None else "__HIVE_DEFAULT_PARTITION__"
-        return f"{self.partition_column}={value}"
+        text = value.isoformat() if value is not None else "__HIVE_DEFAULT_PARTITION__"
+        return f"{self.partition_column}={text}"
 
-    def _partition_path(self, month: dt.date | None) -> str:
-        return os.path.join(self.path, self._partition_name(month))
+    def _partition_path(self, value: dt.date | None) -> str:
+        return os.path.join(self.path, self._partition_name(value))
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -85,15 +104,15 @@ class MonthPartitionedTable:
         self.ensure(spark)
         return spark.read.schema(self._stored()).parquet(self.path).select(*self.schema.fieldNames())
 
-    def read_months(self, spark: SparkSession, months: Sequence[dt.date | None]) -> DataFrame:
-        """Rows of the named months only (``None`` names the null month).
+    def read_partitions(self, spark: SparkSession, values: Sequence[dt.date | None]) -> DataFrame:
+        """Rows of the named partitions only (``None`` names the null partition).
 
-        Absent months contribute nothing.  One glob over the partition
+        Absent partitions contribute nothing.  One glob over the partition
         folders with ``basePath`` avoids listing the whole table.
         """
-        if not months:
+        if not values:
             return spark.createDataFrame([], self.schema)
-        names = ",".join(self._partition_name(m) for m in set(months))
+        names = ",".join(self._partition_name(v) for v in set(values))
         try:
             return (
                 spark.read.schema(self._stored())
@@ -104,10 +123,14 @@ class MonthPartitionedTable:
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
 
-    def read_dates(self, spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
-        """Rows whose date column is one of ``dates``."""
-        months = sorted({d.replace(day=1) for d in dates})
-        return self.read_months(spark, months).where(F.col(self.date_column).isin(*dates))
+    def read_dates(self, spark: SparkSession, dates: Sequence[dt.date | None]) -> DataFrame:
+        """Rows whose date column is one of ``dates`` (a null date matches null)."""
+        values = sorted({self.partition_value(d) for d in dates}, key=lambda v: (v is None, v))
+        days = [d for d in dates if d is not None]
+        match = F.col(self.date_column).isin(*days) if days else F.lit(False)
+        if any(d is None for d in dates):
+            match = match | F.col(self.date_column).isNull()
+        return self.read_partitions(spark, values).where(match)
 
     def _layout_key(self) -> list[str]:
         """Partition column, then station and date where the table has them."""
@@ -115,13 +138,13 @@ class MonthPartitionedTable:
         return [self.partition_column, *[c for c in ("station_id", self.date_column) if c in names]]
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool, path: str | None = None) -> None:
-        out = df.select(*self.schema.fieldNames(), self.month_of(self.date_column).alias(self.partition_column))
-        # Range partitioning on (month, station, day) sends each month to a
-        # run of adjacent tasks sized by its volume: a busy month (or a hot
-        # station within it) spreads over several tasks instead of one, and
-        # quiet months share a task, so files per month stay few.  Sorting by
-        # the same key gives the writer its partition order and tight
-        # row-group statistics on station and day for later scans.
+        out = df.select(*self.schema.fieldNames(), self.partition_of(self.date_column).alias(self.partition_column))
+        # Range partitioning on (partition, station, day) sends each
+        # partition to a run of adjacent tasks sized by its volume: a busy
+        # month (or a hot station within it) spreads over several tasks
+        # instead of one, and quiet ones share a task, so files per partition
+        # stay few.  Sorting by the same key gives the writer its partition
+        # order and tight row-group statistics on station and day.
         key = self._layout_key()
         writer = out.repartitionByRange(*key).sortWithinPartitions(*key).write.mode(mode)
         if dynamic:
@@ -140,16 +163,16 @@ class MonthPartitionedTable:
 
         ``touched`` lists the keys (which include the date column) whose rows
         are replaced, also when no new row carries them; ``new_rows`` must
-        only carry touched keys.  Rows of other keys in the same months
-        survive, and other months are neither read nor written.  Keys match
-        null-safely: a null key part is a value of its own.
+        only carry touched keys.  Rows of other keys in the same partitions
+        survive, and other partitions are neither read nor written.  Keys
+        match null-safely: a null key part is a value of its own.
         """
         self.ensure(spark)
         touched = touched.select(*key_cols).distinct()
-        months = [r[0] for r in touched.select(self.month_of(self.date_column)).distinct().collect()]
-        if not months:
+        parts = [r[0] for r in touched.select(self.partition_of(self.date_column)).distinct().collect()]
+        if not parts:
             return
-        existing = self.read_months(spark, months)
+        existing = self.read_partitions(spark, parts)
         renamed = touched.select(*[F.col(c).alias(f"_t_{c}") for c in key_cols])
         match = None
         for c in key_cols:
@@ -157,16 +180,16 @@ class MonthPartitionedTable:
             match = term if match is None else match & term
         survivors = existing.join(renamed, match, "left_anti")
         content = survivors.unionByName(new_rows.select(*self.schema.fieldNames()))
-        staging = MonthPartitionedTable(
-            os.path.join(new_scratch(spark, "stage"), "content"), self.schema, self.date_column
+        staging = DatePartitionedTable(
+            os.path.join(new_scratch(spark, "stage"), "content"), self.schema, self.date_column, self.unit
         )
         staging._write(content, "errorifexists", dynamic=False)
         staged = staging.read(spark)
         present = {
-            r[0] for r in staged.select(self.month_of(self.date_column)).distinct().collect()
+            r[0] for r in staged.select(self.partition_of(self.date_column)).distinct().collect()
         }
         if present:
             self._write(staged, "overwrite", dynamic=True)
-        for m in months:
-            if m not in present:
-                spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self._partition_path(m))
+        for p in parts:
+            if p not in present:
+                spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self._partition_path(p))

@@ -20,7 +20,7 @@ from stationlake import schemas
 from stationlake.functions import dates as D
 from stationlake.operators import staging
 from stationlake.operators.audits import REFRESH_LOOKBACK_DAYS
-from stationlake.sinks.partitions import MonthPartitionedTable
+from stationlake.sinks.partitions import DatePartitionedTable
 from stationlake.sources import bronze
 
 # How long a day's count stays open for late readings.
@@ -129,12 +129,12 @@ LATEST_VERSIONS = T.StructType(
 )
 
 
-def silver_state_table(out_dir: str) -> MonthPartitionedTable:
+def silver_state_table(out_dir: str) -> DatePartitionedTable:
     """Latest non-null version of every reading, before the bound."""
-    return MonthPartitionedTable(os.path.join(out_dir, "latest_versions"), LATEST_VERSIONS, "observation_date")
+    return DatePartitionedTable(os.path.join(out_dir, "latest_versions"), LATEST_VERSIONS, "observation_date")
 
 
-def merge_silver_batch(spark: SparkSession, state: MonthPartitionedTable, batch: DataFrame) -> None:
+def merge_silver_batch(spark: SparkSession, state: DatePartitionedTable, batch: DataFrame) -> None:
     """Fold one batch of raw rows into the per-reading latest-version state.
 
     The batch is reduced to its best version per reading, merged with the
@@ -151,8 +151,8 @@ def merge_silver_batch(spark: SparkSession, state: MonthPartitionedTable, batch:
     dates = [r[0] for r in keys.select("observation_date").distinct().collect()]
     if not dates:
         return
-    months = sorted({d.replace(day=1) if d is not None else None for d in dates}, key=lambda m: (m is None, m))
-    stored = state.read_months(spark, months)
+    parts = sorted({state.partition_value(d) for d in dates}, key=lambda v: (v is None, v))
+    stored = state.read_partitions(spark, parts)
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in staging.READING_KEY])
     match = None
     for c in staging.READING_KEY:
@@ -198,7 +198,7 @@ KEYED_SILVER_LAKE = T.StructType(
 )
 
 
-def merge_bronze_batch(spark: SparkSession, objects: MonthPartitionedTable, silver: MonthPartitionedTable,
+def merge_bronze_batch(spark: SparkSession, objects: DatePartitionedTable, silver: DatePartitionedTable,
                        batch: DataFrame) -> None:
     """Fold one batch of object writes into the current objects and their silver rows.
 
@@ -229,8 +229,8 @@ def merge_bronze_batch(spark: SparkSession, objects: MonthPartitionedTable, silv
 
 def stream_bronze_to_silver_lake(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
     """Maintain lake silver from a stream of object writes; the final silver rows."""
-    objects = MonthPartitionedTable(os.path.join(out_dir, "current_objects"), CURRENT_OBJECTS, "ingestion_date")
-    silver = MonthPartitionedTable(os.path.join(out_dir, "silver_lake"), KEYED_SILVER_LAKE, "ingestion_date")
+    objects = DatePartitionedTable(os.path.join(out_dir, "current_objects"), CURRENT_OBJECTS, "ingestion_date")
+    silver = DatePartitionedTable(os.path.join(out_dir, "silver_lake"), KEYED_SILVER_LAKE, "ingestion_date")
     objects.ensure(spark)
     silver.ensure(spark)
     writer = (

@@ -6,9 +6,11 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from stationlake import schemas
 from stationlake.plans import jobs
-from stationlake.sinks.partitions import MonthPartitionedTable
+from stationlake.sinks.partitions import DatePartitionedTable
 
 
 def _rows(n_stations, days, month=dt.date(2024, 1, 1)):
@@ -25,7 +27,7 @@ def test_a_busy_month_is_written_by_several_tasks(spark):
     try:
         rows = _rows(40, 200) + [("S000", dt.date(2024, 2, 1), "TMIN", None, dt.date(2024, 2, 1))]
         df = spark.createDataFrame(rows, schemas.RAW_READINGS)
-        table = MonthPartitionedTable(
+        table = DatePartitionedTable(
             os.path.join(jobs.new_workspace(spark, "layout").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
         )
         table.replace_all(df)
@@ -45,9 +47,42 @@ def test_null_dates_round_trip_in_their_own_partition(spark):
         ("S2", None, None, None, dt.date(1970, 1, 1)),
     ]
     df = spark.createDataFrame(rows, schemas.RAW_READINGS)
-    table = MonthPartitionedTable(
+    table = DatePartitionedTable(
         os.path.join(jobs.new_workspace(spark, "nulls").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
     )
     table.replace_all(df)
     assert Counter(tuple(r) for r in table.read(spark).collect()) == Counter(rows)
-    assert Counter(tuple(r) for r in table.read_months(spark, [None]).collect()) == Counter(rows[:2])
+    assert Counter(tuple(r) for r in table.read_partitions(spark, [None]).collect()) == Counter(rows[:2])
+
+
+@pytest.mark.parametrize("unit", ["month", "day"])
+def test_keyed_replacement_is_the_same_by_month_or_by_day(spark, unit):
+    d1, d2, d3 = dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+    rows = [
+        ("S1", d1, "TMAX", Decimal(1), d1),
+        ("S1", d1, "TMAX", Decimal(1), d1),
+        ("S2", d1, "TMAX", Decimal(2), d1),
+        ("S1", d2, "TMIN", Decimal(3), d2),
+        ("S2", d3, "PRCP", Decimal(4), d3),
+        ("S2", None, None, None, None),
+    ]
+    table = DatePartitionedTable(
+        os.path.join(jobs.new_workspace(spark, f"units-{unit}").root, "raw"),
+        schemas.RAW_READINGS, "ingestion_date", unit,
+    )
+    table.replace_all(spark.createDataFrame(rows, schemas.RAW_READINGS))
+    key = ["station_id", "ingestion_date"]
+    touched = spark.createDataFrame([("S1", d1), ("S2", d3), ("S2", None)], "station_id string, ingestion_date date")
+    new = [("S1", d1, "SNOW", Decimal(5), d1)]
+    table.replace_keyed_rows(spark, key, touched, spark.createDataFrame(new, schemas.RAW_READINGS))
+    gone = {("S1", d1), ("S2", d3), ("S2", None)}
+    want = Counter([r for r in rows if (r[0], r[4]) not in gone] + new)
+    assert Counter(tuple(r) for r in table.read(spark).collect()) == want
+    assert Counter(tuple(r) for r in table.read_dates(spark, [d1, None]).collect()) == Counter(
+        [r for r in want.elements() if r[4] in (d1, None)]
+    )
+    folders = sorted(f for f in os.listdir(table.path) if f.startswith("ingestion_date_"))
+    if unit == "day":
+        assert "ingestion_date_day=2024-01-30" in folders and "ingestion_date_day=2024-01-31" in folders
+    else:
+        assert "ingestion_date_month=2024-01-01" in folders
