@@ -152,18 +152,24 @@ def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def fetch_and_land(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
-                   run_dates: Sequence[dt.date]) -> DataFrame:
-    """Resolve the runs' requests and land, per key, the latest run's success.
+def resolve_runs(spark: SparkSession, configured: DataFrame, responses: DataFrame,
+                 run_dates: Sequence[dt.date]) -> DataFrame:
+    """Every request of the runs with its outcome and write time, staged once.
 
-    Returns every request's resolution (staged).  For each station and day
-    the landed body comes from the latest run date whose request succeeded;
-    keys with no success keep their earlier object.  The object's write time
-    is the time the successful answer arrived, so reruns write the same rows.
+    Staging cuts the lineage, so checks and landing that follow read the
+    resolution instead of joining the answer log again.
     """
     grid = requests.request_grid(configured, run_dates)
     resolved = requests.resolve_requests(grid, responses)
-    resolved = _stage(spark, _with_write_time(resolved, responses), "fetch")
+    return _stage(spark, _with_write_time(resolved, responses), "fetch")
+
+
+def land_successes(spark: SparkSession, ws: Workspace, resolved: DataFrame) -> None:
+    """Land, per key, the body of the latest run date whose request succeeded.
+
+    Keys with no success keep their earlier object.  The object's write time
+    is the time the successful answer arrived, so reruns write the same rows.
+    """
     wins = resolved.where(F.col("outcome") == "ok").groupBy("station_id", "target_date").agg(
         F.max(F.struct("requested_on", "written_at", "body")).alias("_w")
     )
@@ -174,6 +180,16 @@ def fetch_and_land(spark: SparkSession, ws: Workspace, configured: DataFrame, re
         F.col("target_date").alias("ingestion_date"),
     )
     land_objects(spark, ws, objects)
+
+
+def fetch_and_land(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
+                   run_dates: Sequence[dt.date]) -> DataFrame:
+    """Resolve the runs' requests and land, per key, the latest run's success.
+
+    Returns every request's resolution (staged).
+    """
+    resolved = resolve_runs(spark, configured, responses, run_dates)
+    land_successes(spark, ws, resolved)
     return resolved
 
 
@@ -382,9 +398,9 @@ def backfill_warehouse(spark: SparkSession, ws: Workspace, configured: DataFrame
     if not days:
         empty = spark.createDataFrame([], LOAD_COUNTS)
         return empty, spark.createDataFrame([], quality.REPORT_SCHEMA)
-    grid = requests.resolve_requests(requests.request_grid(configured, days), responses)
-    _check_range_objects(spark, ws, configured, grid, days)
-    fetch_and_land(spark, ws, configured, responses, days)
+    resolved = resolve_runs(spark, configured, responses, days)
+    _check_range_objects(spark, ws, configured, resolved, days)
+    land_successes(spark, ws, resolved)
     counts = _stage(spark, load_partitions(spark, ws, configured, days), "loaded")
     report, _ = build_warehouse(spark, ws, gate)
     return counts, report
