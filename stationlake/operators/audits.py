@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import dates as D
-from stationlake.operators.staging import BOUNDED_DATATYPES, READING_KEY, TEMPERATURE_BOUND
+from stationlake.operators.staging import BOUNDED_DATATYPES, READING_KEY, TEMPERATURE_BOUND, within_bound
 
 # Datatypes the marts accept.
 ACCEPTED_DATATYPES = ("TMAX", "TMIN", "PRCP", "SNOW")
@@ -233,11 +233,27 @@ def unlisted_station_readings(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return per_station.join(listed, "station_id", "left_anti")
 
 
-def station_freshness(configured: DataFrame, raw: DataFrame, silver: DataFrame, as_of: str) -> DataFrame:
-    """How current each configured station's clean data is on a reference day."""
-    last_obs = silver.groupBy("station_id").agg(F.max("observation_date").alias("last_observation"))
-    last_ing = raw.groupBy("station_id").agg(F.max("ingestion_date").alias("last_ingestion"))
-    out = configured.join(last_obs, "station_id", "left").join(last_ing, "station_id", "left")
+def station_freshness(configured: DataFrame, raw: DataFrame, as_of: str) -> DataFrame:
+    """How current each configured station's clean data is on a reference day.
+
+    One aggregate per reading over the raw rows yields both the version
+    silver keeps (latest non-null, undated latest, ties to the larger value)
+    and the reading's latest load; a second per station keeps the latest day
+    whose kept value passes the temperature bound, and the latest load.  The
+    raw table is read once, and only station-level rows meet the station
+    list.
+    """
+    kept = F.when(F.col("value").isNotNull(), _rank(True))
+    per_reading = raw.groupBy(*READING_KEY).agg(
+        F.max(kept).alias("_kept"),
+        F.max("ingestion_date").alias("_last_load"),
+    )
+    clean = F.col("_kept").isNotNull() & within_bound("datatype", F.col("_kept.v"))
+    per_station = per_reading.groupBy("station_id").agg(
+        F.max(F.when(clean, F.col("observation_date"))).alias("last_observation"),
+        F.max("_last_load").alias("last_ingestion"),
+    )
+    out = configured.join(per_station, "station_id", "left")
     return out.select(
         "station_id",
         "last_observation",

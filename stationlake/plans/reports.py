@@ -164,7 +164,7 @@ def station_freshness(spark: SparkSession, tables_dir: str, as_of: str = FRESHNE
     """How current each configured station's clean data is."""
     raw = _raw(spark, tables_dir)
     configured = src.configured_stations(src.station_list(spark, tables_dir))
-    return audits.station_freshness(configured, raw, staging.silver_warehouse(raw), as_of)
+    return audits.station_freshness(configured, raw, as_of)
 
 
 def unlisted_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
