@@ -147,31 +147,31 @@ def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def sentinel_values(raw: DataFrame, silver: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
+def sentinel_values(raw: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Rows holding the missing-value sentinel per station and datatype.
 
-    ``survives_silver`` counts the silver rows of the same station and
-    datatype that still hold it (a null datatype matches a null datatype).
+    ``survives_silver`` counts the readings of the same station and
+    datatype whose silver value is still the sentinel: the version silver
+    keeps (latest non-null, undated latest, ties to the larger value) holds
+    it and passes the temperature bound.  One aggregate per reading and one
+    per station and datatype give both counts from a single pass over the
+    raw table; a null datatype is a group of its own.
     """
-    raw_counts = (
-        raw.where(F.col("value") == F.lit(sentinel))
-        .groupBy("station_id", "datatype")
-        .agg(F.count(F.lit(1)).alias("sentinel_rows"))
+    is_sentinel = F.col("value") == F.lit(sentinel)
+    per_reading = raw.groupBy(*READING_KEY).agg(
+        F.count(F.when(is_sentinel, 1)).alias("_sentinels"),
+        F.max(F.when(F.col("value").isNotNull(), _rank(True))).alias("_kept"),
     )
-    silver_counts = (
-        silver.where(F.col("reading_value") == F.lit(sentinel))
-        .groupBy("station_id", "datatype")
-        .agg(F.count(F.lit(1)).alias("survives_silver"))
-        .withColumnRenamed("station_id", "_s")
-        .withColumnRenamed("datatype", "_d")
+    survives = (
+        F.col("_kept").isNotNull()
+        & (F.col("_kept.v") == F.lit(sentinel))
+        & within_bound("datatype", F.col("_kept.v"))
     )
-    cond = (F.col("station_id") == F.col("_s")) & F.col("datatype").eqNullSafe(F.col("_d"))
-    return raw_counts.join(silver_counts, cond, "left").select(
-        "station_id",
-        "datatype",
-        "sentinel_rows",
-        F.coalesce(F.col("survives_silver"), F.lit(0)).cast("long").alias("survives_silver"),
+    per_group = per_reading.groupBy("station_id", "datatype").agg(
+        F.sum("_sentinels").cast("long").alias("sentinel_rows"),
+        F.count(F.when(survives, 1)).cast("long").alias("survives_silver"),
     )
+    return per_group.where(F.col("sentinel_rows") > 0)
 
 
 def datatype_catalog(raw: DataFrame, accepted: Sequence[str] = ACCEPTED_DATATYPES) -> DataFrame:

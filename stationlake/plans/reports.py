@@ -152,7 +152,7 @@ def null_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentinel_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value sentinels per station and datatype, raw and in silver."""
     raw = _raw(spark, tables_dir)
-    return audits.sentinel_values(raw, staging.silver_warehouse(raw))
+    return audits.sentinel_values(raw)
 
 
 def datatype_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
