@@ -47,9 +47,10 @@ def heavy_stations(raw: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Stations contributing at least ``share`` of all raw rows, with their counts.
 
     Per-station counts aggregate map-side, so a station holding a third of
-    all rows costs one partial count per task.  The total is a single scalar
-    taken from that small per-station result.
+    all rows costs one partial count per task.  The total is a single scalar:
+    a row count of the table, which Parquet answers from file footers
+    without reading column data.
     """
     per_station = raw.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_est"))
-    total = per_station.agg(F.sum("rows_est")).first()[0] or 0
+    total = raw.count()
     return per_station.where(F.col("rows_est") >= F.lit(share * total)).select("station_id", "rows_est")
