@@ -1,8 +1,9 @@
 """Audits of the raw table: revisions, ties, repeats, sentinels and lateness.
 
 Each audit groups raw rows by reading or by station and is written as one
-aggregate where possible, so the partial phase reduces rows per task before
-the shuffle; a reading with many versions is combined map-side.
+aggregate where possible.  Audits keyed by reading first hash-partition the
+rows by station and day, so their sort-based struct maxima sort once, after
+the shuffle; per-station counts keep their map-side partial phase.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import dates as D
-from stationlake.operators.staging import BOUNDED_DATATYPES, READING_KEY, TEMPERATURE_BOUND, within_bound
+from stationlake.operators.staging import BOUNDED_DATATYPES, READING_KEY, TEMPERATURE_BOUND, by_station_day, within_bound
 
 # Datatypes the marts accept.
 ACCEPTED_DATATYPES = ("TMAX", "TMIN", "PRCP", "SNOW")
@@ -56,7 +57,7 @@ def revision_audit(raw: DataFrame) -> DataFrame:
     value ascending); at least two distinct non-null values are required,
     which is the same as the minimum differing from the maximum.
     """
-    valued = raw.where(F.col("value").isNotNull())
+    valued = by_station_day(raw.where(F.col("value").isNotNull()))
     out = valued.groupBy(*READING_KEY).agg(
         F.min(_rank(True)).alias("_first"),
         F.max(_rank(True)).alias("_last"),
@@ -76,7 +77,7 @@ def revision_audit(raw: DataFrame) -> DataFrame:
 
 def tie_conflicts(raw: DataFrame) -> DataFrame:
     """Readings whose latest ingestion date holds two or more distinct values."""
-    valued = raw.where(F.col("value").isNotNull())
+    valued = by_station_day(raw.where(F.col("value").isNotNull()))
     per_date = valued.groupBy(*READING_KEY, "ingestion_date").agg(
         F.count_distinct("value").alias("distinct_values"),
         F.max("value").alias("kept_value"),
@@ -107,7 +108,7 @@ def null_revisions(raw: DataFrame) -> DataFrame:
     when the kept version is strictly older than the latest position.
     """
     valued_rank = F.when(F.col("value").isNotNull(), _rank(True))
-    out = raw.groupBy(*READING_KEY).agg(
+    out = by_station_day(raw).groupBy(*READING_KEY).agg(
         F.max(_rank(False)).alias("_latest"),
         F.max(valued_rank).alias("_kept"),
     )
@@ -127,7 +128,7 @@ def out_of_range_readings(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
     The kept version is the one silver selects before its bound; any other
     non-null version within the bound means a valid older value was lost.
     """
-    valued = raw.where(F.col("value").isNotNull())
+    valued = by_station_day(raw.where(F.col("value").isNotNull()))
     out = valued.groupBy(*READING_KEY).agg(
         F.max(_rank(True)).alias("_kept"),
         F.max(F.abs("value") <= F.lit(bound)).alias("_any_valid"),
@@ -158,7 +159,7 @@ def sentinel_values(raw: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFra
     raw table; a null datatype is a group of its own.
     """
     is_sentinel = F.col("value") == F.lit(sentinel)
-    per_reading = raw.groupBy(*READING_KEY).agg(
+    per_reading = by_station_day(raw).groupBy(*READING_KEY).agg(
         F.count(F.when(is_sentinel, 1)).alias("_sentinels"),
         F.max(F.when(F.col("value").isNotNull(), _rank(True))).alias("_kept"),
     )
@@ -244,7 +245,7 @@ def station_freshness(configured: DataFrame, raw: DataFrame, as_of: str) -> Data
     list.
     """
     kept = F.when(F.col("value").isNotNull(), _rank(True))
-    per_reading = raw.groupBy(*READING_KEY).agg(
+    per_reading = by_station_day(raw).groupBy(*READING_KEY).agg(
         F.max(kept).alias("_kept"),
         F.max("ingestion_date").alias("_last_load"),
     )

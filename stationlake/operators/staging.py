@@ -19,6 +19,18 @@ BOUNDED_DATATYPES = ("TMAX", "TMIN")
 TEMPERATURE_BOUND = 700
 
 
+def by_station_day(rows: DataFrame) -> DataFrame:
+    """Hash-partition rows by station and observation day.
+
+    Aggregates keyed by reading (station, day, datatype) then run in this
+    partitioning with no further exchange.  Struct maxima aggregate by
+    sorting, so a map-side partial phase would sort every row before the
+    shuffle as well as after it; partitioning first sorts once, and a
+    station holding a large share of rows still spreads over its days.
+    """
+    return rows.repartition("station_id", "observation_date")
+
+
 def revision_rank(ingestion_date: Column | str = "ingestion_date") -> Column:
     """Struct ordering versions of one reading from oldest to latest.
 
@@ -104,7 +116,7 @@ def silver_warehouse(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
     # this partitioning, so silver-to-fact costs one shuffle, not two.
     # Versions of one reading arrive in different loads, so a map-side
     # pre-combine would save little; a hot station still spreads over days.
-    typed = typed.repartition("station_id", "observation_date")
+    typed = by_station_day(typed)
     latest = latest_versions(typed, value_col="reading_value")
     return latest.where(within_bound("datatype", "reading_value", bound, bounded)).select(
         *[f.name for f in schemas.SILVER_WAREHOUSE.fields]

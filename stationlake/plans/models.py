@@ -37,7 +37,7 @@ def silver_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest ingested version of each raw reading and how many versions it had."""
-    return staging.latest_versions(src.raw_readings(spark, tables_dir), keep_count=True)
+    return staging.latest_versions(staging.by_station_day(src.raw_readings(spark, tables_dir)), keep_count=True)
 
 
 def dim_station(spark: SparkSession, tables_dir: str) -> DataFrame:
