@@ -164,7 +164,7 @@ def remove_intervals(documents: DataFrame, intervals: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(intervals, "doc_id", "left")
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(intervals.hint("merge"), "doc_id", "left")
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
