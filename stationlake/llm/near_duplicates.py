@@ -135,7 +135,7 @@ def confirm_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     Sets travel as sorted 32-bit hashes of the shingles.
     """
     wanted = pairs.select(F.explode(F.array("hub", "class_id")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted.hint("merge"), "doc_id", "left_semi")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
