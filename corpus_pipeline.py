@@ -14,7 +14,7 @@ from stationlake.llm import decontamination, language_centroids, line_runs, near
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not among the dropped ones, with their columns as they are."""
     ids = tables.staged(dropped.select("doc_id").distinct(), "dropped-ids")
-    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(ids.hint("merge"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

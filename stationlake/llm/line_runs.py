@@ -120,7 +120,7 @@ def drop_common_lines(documents: DataFrame) -> DataFrame:
 
     kept = F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
     return (
-        documents.join(drops, "doc_id", "left")
+        documents.join(drops.hint("merge"), "doc_id", "left")
         .withColumn("_lines", split)
         .withColumn("_kept", kept)
         .select(

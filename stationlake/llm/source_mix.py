@@ -197,7 +197,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    return rows.join(spans, "doc_id").mapInArrow(cut, "shard long, place long, doc_id long, source string, text string")
+    return rows.join(spans.hint("merge"), "doc_id").mapInArrow(cut, "shard long, place long, doc_id long, source string, text string")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
