@@ -25,6 +25,8 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 25.0, 1.0
 EPOCHS = 4
 #: A toxic example weighs as many steps as there are other examples to each, up to this.
 MOST_WEIGHT = 9.0
+#: Constant of a model that saw no example: every text then scores 0.02.
+NO_EXAMPLE = -4.0
 #: Bucket of the constant feature that every text has.
 BIAS = 0
 
@@ -80,7 +82,7 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Train on rows of (doc_id, text, toxic), in the order of a hash of doc_id.
 
     The rows must be a bounded sample: features are made in parallel, then one
-    task goes through them.  Without rows the model is the constant alone.
+    task goes through them.  Without rows the model is the constant NO_EXAMPLE.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +96,8 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     featured = labelled.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("int"))
     featured = featured.mapInArrow(_features, "doc_id long, toxic int, features binary")
+    if featured.isEmpty():
+        return np.array([BIAS]), np.array([NO_EXAMPLE])
     ordered = featured.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "toxic", "features")
     model = ordered.mapInArrow(learn, "bucket long, weight double").toPandas().sort_values("bucket")
     return model["bucket"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)
