@@ -21,11 +21,18 @@ def _col(c: Column | str) -> Column:
 def parse_payload(body: Column | str) -> Column:
     """Parse a payload body against the declared payload schema.
 
-    Malformed JSON fails the job (``FAILFAST``) instead of reading as an
-    empty response.  The result is a struct with a ``results`` array that is
-    null when the field is absent or JSON null.
+    Text that is not valid JSON fails the job instead of reading as an empty
+    response.  The result is a struct with a ``results`` array that is null
+    when the field is absent or JSON null; JSON other than an object has none.
     """
-    return F.from_json(_col(body), schemas.PAYLOAD, {"mode": "FAILFAST"})
+    is_object = _col(body).rlike(r"^\s*\{")
+    return F.from_json(F.when(is_object, valid_json(body)).when(valid_json(body).isNotNull(), "{}"), schemas.PAYLOAD, {"mode": "FAILFAST"})
+
+
+def valid_json(body: Column | str) -> Column:
+    """The text as it is; one that is not valid JSON fails the job."""
+    c = _col(body)
+    return F.when(c.isNull() | is_json(c), c).otherwise(F.raise_error(F.concat(F.lit("payload is not valid JSON: "), F.left(c, F.lit(80)))))
 
 
 def payload_records(body: Column | str) -> Column:
@@ -34,13 +41,19 @@ def payload_records(body: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True when the text parses as JSON, false when it does not or is null."""
-    return F.coalesce(F.try_parse_json(_col(body)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON value, false when it is not or is null.
+
+    Read as the only element of an array, empty text and text after the value
+    show; repeated field names are valid.
+    """
+    wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
+    values = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.array_size(values) == 1, F.lit(False))
 
 
 def results_state(body: Column | str) -> Column:
     """Why a body holds records or not: ``missing``, ``null``, ``empty`` or ``records``."""
-    keys = F.json_object_keys(_col(body))
+    keys = F.json_object_keys(valid_json(body))
     records = payload_records(body)
     return (
         F.when(~F.coalesce(F.array_contains(keys, "results"), F.lit(False)), F.lit("missing"))
@@ -52,7 +65,7 @@ def results_state(body: Column | str) -> Column:
 
 def record_count(body: Column | str) -> Column:
     """Number of elements of ``results``; 0 when it is missing, null or empty."""
-    return F.coalesce(F.size(payload_records(body)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(payload_records(body)), F.lit(0)).cast("long")
 
 
 def record_station(station_field: Column | str) -> Column:

@@ -17,10 +17,6 @@ WIDE_MEASURES = (
     ("SNOW", "snowfall_mm"),
 )
 
-# A dimension is broadcast to the fact's tasks only when its row count is at
-# most this; larger ones go through a shuffle join that AQE can re-plan.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 DIM_DATE_COLUMNS = [
     "date_key", "date_day", "year", "month", "day_of_month", "day_of_week", "day_name", "month_name",
 ]
@@ -61,22 +57,16 @@ def dim_date(silver: DataFrame, padded_names: bool, date_col: str = "observation
     )
 
 
-def _maybe_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the dimension's size."""
-    return F.broadcast(dim) if dim.count() <= row_limit else dim
-
-
-def lookup_station_key(fact: DataFrame, dims_station: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_station_key(fact: DataFrame, dims_station: DataFrame) -> DataFrame:
     """Left join adding ``station_key`` by ``station_id``; unmatched rows get null."""
     dim = dims_station.select("station_id", "station_key")
-    return fact.join(_maybe_broadcast(dim, row_limit), on="station_id", how="left")
+    return fact.join(dim, on="station_id", how="left")
 
 
-def lookup_date_key(fact: DataFrame, dims_date: DataFrame, date_col: str = "observation_date",
-                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_date_key(fact: DataFrame, dims_date: DataFrame, date_col: str = "observation_date") -> DataFrame:
     """Left join adding ``date_key`` where ``date_col`` equals ``date_day``."""
     dim = dims_date.select(F.col("date_day").alias("_date_day"), "date_key")
-    joined = fact.join(_maybe_broadcast(dim, row_limit), F.col(date_col) == F.col("_date_day"), "left")
+    joined = fact.join(dim, F.col(date_col) == F.col("_date_day"), "left")
     return joined.drop("_date_day")
 
 

@@ -8,7 +8,7 @@ whole fetch is a join and an aggregate rather than a loop of HTTP calls.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,23 +76,28 @@ def attempt_ok(status: str = "status", body: str = "body"):
 
 
 def first_successes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Per request, the first successful attempt within ``max_attempts`` and its body.
+    """Per request, the first successful attempt within ``max_attempts``, its body and arrival.
 
     Attempts beyond what a caller makes are never used.  Recorded copies of
     one attempt are identical, so any of them serves.
     """
     usable = responses.where((F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts))
-    first = F.min(F.when(attempt_ok(), F.struct(F.col("attempt").alias("a"), F.col("body").alias("b"))))
+    first = F.min(F.when(attempt_ok(), F.struct("attempt", "body", "responded_at")))
     return (
         usable.groupBy(*REQUEST_KEY)
         .agg(first.alias("_ok"))
         .where(F.col("_ok").isNotNull())
-        .select(*REQUEST_KEY, F.col("_ok.a").alias("_first_ok"), F.col("_ok.b").alias("_ok_body"))
+        .select(
+            *REQUEST_KEY,
+            F.col("_ok.attempt").alias("_first_ok"),
+            F.col("_ok.body").alias("_ok_body"),
+            F.col("_ok.responded_at").alias("written_at"),
+        )
     )
 
 
-def resolve_requests(grid: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Outcome of every request of a grid against the recorded answers."""
+def resolve_with_arrival(grid: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Outcome of every request of a grid, and when its successful answer arrived."""
     ok = first_successes(responses, max_attempts)
     out = grid.join(ok, REQUEST_KEY, "left")
     succeeded = F.col("_first_ok").isNotNull()
@@ -102,9 +107,15 @@ def resolve_requests(grid: DataFrame, responses: DataFrame, max_attempts: int =
         F.when(succeeded, F.lit("ok")).otherwise(F.lit("failed")).alias("outcome"),
         F.col("_ok_body").alias("body"),
         F.when(succeeded, P.record_count("_ok_body")).cast("int").alias("record_count"),
+        "written_at",
     )
 
 
+def resolve_requests(grid: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Outcome of every request of a grid against the recorded answers."""
+    return resolve_with_arrival(grid, responses, max_attempts).drop("written_at")
+
+
 def refresh_outcomes(resolved: DataFrame) -> DataFrame:
     """A single run's requests as landing outcomes, one per station and day."""
     return resolved.select(
@@ -138,11 +149,3 @@ def api_error_breakdown(responses: DataFrame) -> DataFrame:
         .otherwise(F.col("status").cast("string"))
     )
     return responses.groupBy("attempt", cls.alias("answer_class")).agg(F.count(F.lit(1)).alias("answers"))
-
-
-def failed_requests(resolved: DataFrame) -> DataFrame:
-    return resolved.where(F.col("outcome") != "ok")
-
-
-def distinct_dates(values: Sequence[dt.date | None]) -> list[dt.date]:
-    return sorted({v for v in values if v is not None})

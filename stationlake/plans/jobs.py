@@ -157,11 +157,12 @@ def resolve_runs(spark: SparkSession, configured: DataFrame, responses: DataFram
     """Every request of the runs with its outcome and write time, staged once.
 
     Staging cuts the lineage, so checks and landing that follow read the
-    resolution instead of joining the answer log again.
+    resolution instead of joining the answer log again.  Only answers to
+    these runs are read from the log.
     """
     grid = requests.request_grid(configured, run_dates)
-    resolved = requests.resolve_requests(grid, responses)
-    return _stage(spark, _with_write_time(resolved, responses), "fetch")
+    answers = responses.where(F.col("requested_on").isin(list(run_dates)))
+    return _stage(spark, requests.resolve_with_arrival(grid, answers), "fetch")
 
 
 def land_successes(spark: SparkSession, ws: Workspace, resolved: DataFrame) -> None:
@@ -193,18 +194,6 @@ def fetch_and_land(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     return resolved
 
 
-def _with_write_time(resolved: DataFrame, responses: DataFrame) -> DataFrame:
-    """Attach the arrival time of each request's first successful answer."""
-    arrivals = (
-        responses.where(requests.attempt_ok())
-        .groupBy(*requests.REQUEST_KEY, F.col("attempt").alias("attempts"))
-        .agg(F.max("responded_at").alias("written_at"))
-    )
-    return resolved.join(arrivals, [*requests.REQUEST_KEY, "attempts"], "left").select(
-        *resolved.columns, F.when(F.col("outcome") == "ok", F.col("written_at")).alias("written_at")
-    )
-
-
 def refresh_bronze(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
                    run_date: dt.date) -> RefreshResult:
     """Fetch the run date and the three days before for every configured station.
@@ -410,11 +399,12 @@ def backfill_lake(spark: SparkSession, ws: Workspace, configured: DataFrame, res
                   start: dt.date, end: dt.date, gate: bool = False) -> tuple[DataFrame, DataFrame]:
     """Backfill run dates ``start``..``end`` and rebuild the long star schema once.
 
-    Returns (published long fact, check report).
+    An empty range changes nothing.  Returns (published long fact, check report).
     """
     days = requests.date_range(start, end)
-    if days:
-        fetch_and_land(spark, ws, configured, responses, days)
+    if not days:
+        return read_published_fact(spark, ws), spark.createDataFrame([], quality.REPORT_SCHEMA)
+    fetch_and_land(spark, ws, configured, responses, days)
     report, built = build_lake(spark, ws, gate)
     fact = built.get("fact")
     if fact is None:
@@ -474,11 +464,11 @@ def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, r
                     log.append((run.run_id, run.run_date, run.mode, "empty"))
                     continue
                 days = requests.date_range(run.start_date, run.end_date)
-                fetch_and_land(spark, ws, configured, responses, days)
-                load_partitions(
-                    spark, ws, configured,
-                    requests.date_range(run.start_date - dt.timedelta(days=lookback), run.end_date),
-                )
+                loaded = requests.date_range(run.start_date - dt.timedelta(days=lookback), run.end_date)
+                resolved = resolve_runs(spark, configured, responses, days)
+                _check_range_objects(spark, ws, configured, resolved, loaded)
+                land_successes(spark, ws, resolved)
+                load_partitions(spark, ws, configured, loaded)
             else:
                 refresh = refresh_bronze(spark, ws, configured, responses, run.run_date)
                 if refresh.failed_requests:

@@ -13,13 +13,15 @@ from stationlake import schemas
 from stationlake.sinks.workspace import new_scratch
 from stationlake.streaming import jobs as streams
 
+# A stream needs a pattern, not a plain path, to take a table held as one file or as a folder of parts.
+
 
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.read_stream(spark, tables_dir, schemas.RAW_READINGS, "raw_readings.parquet")
+    return streams.read_stream(spark, tables_dir, schemas.RAW_READINGS, "raw_readings.parque[t]")
 
 
 def _bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.read_stream(spark, tables_dir, schemas.BRONZE_OBJECTS, "bronze_objects.parquet")
+    return streams.read_stream(spark, tables_dir, schemas.BRONZE_OBJECTS, "bronze_objects.parque[t]")
 
 
 def stream_late_reading_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ def build_session(master: str | None = None, app_name: str = "stationlake", shuf
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     ones (one station can hold a large share of all rows); the time zone is
-    pinned so calendar days never depend on the host.
+    pinned so calendar days never depend on the host, and ANSI mode so that a
+    date or number that does not parse fails instead of turning null.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "stationlake", shuf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions is not None:

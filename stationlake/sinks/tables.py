@@ -27,8 +27,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a session view, recomputed on every read."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a written table with the schema and column order of ``like``."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INVENTORY = T.StructType(
@@ -13,16 +11,21 @@ INVENTORY = T.StructType(
 
 
 def list_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every data file under ``prefix``, recursively, with its byte length.
+    """Every file under ``prefix``, recursively, with its byte length.
 
-    Uses Spark's own file listing (parallel for many folders) and reads only
-    file metadata: the content column is never selected.  Folders are not
-    rows, and an absent or empty prefix yields no rows rather than an error.
-    Hidden bookkeeping files (names starting with ``_`` or ``.``) are skipped
-    as Spark's listing skips them.
+    Bookkeeping files (success marks, checksums) count too, so the sizes add up
+    to the folder's total.  Folders are not rows, and an absent or empty prefix
+    yields no rows rather than an error.  Only file metadata is read.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
-        return files.select(F.col("path"), F.col("length").cast("long").alias("size_bytes"))
-    except AnalysisException:
-        return spark.createDataFrame([], INVENTORY)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(prefix)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        files = files.getRaw()  # the checksummed local file system hides its checksum files
+    found = []
+    if files.exists(path):
+        listing = files.listFiles(path, True)
+        while listing.hasNext():
+            file = listing.next()
+            found.append((file.getPath().toString(), file.getLen()))
+    return spark.createDataFrame(found, INVENTORY)

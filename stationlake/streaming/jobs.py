@@ -27,13 +27,13 @@ from stationlake.sources import bronze
 COUNT_LATENESS = "3 days"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over the files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A Parquet stream over what matches ``pattern`` in ``folder``: single files, or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern))
 
 
 def each_batch(fn):
@@ -94,14 +94,14 @@ def daily_counts_with_watermark(readings: DataFrame, lateness: str = COUNT_LATEN
     discarded once emitted, so state stays bounded by the lateness window.
     """
     events = readings.where(F.col("observation_date").isNotNull()).withColumn(
-        "_event_time", F.col("observation_date").cast("timestamp")
+        "_event_time", F.timestamp_seconds(F.unix_date("observation_date") * 86400)
     )
     counts = (
         events.withWatermark("_event_time", lateness)
         .groupBy(F.window("_event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-    return counts.select(F.to_date(F.col("window.start")).alias("observation_date"), "readings")
+    return counts.select(D.utc_date("window.start").alias("observation_date"), "readings")
 
 
 def stream_daily_counts(spark: SparkSession, source: DataFrame, out_dir: str, lateness: str = COUNT_LATENESS) -> DataFrame:

@@ -107,3 +107,16 @@ def test_record_station_prefix(spark):
         P.record_station(F.lit("USW00094728")).alias("b"),
     )
     assert row.a == row.b == "USW00094728"
+
+
+@pytest.mark.parametrize(
+    "body, valid",
+    [("{}", True), ("[]", True), ("", False), ('{"results": []}<html>', False), ('{"results": [{"va', False), ('{"a": 1, "a": 2}', True), ("{},{}", False)],
+)
+def test_only_whole_json_texts_are_valid(spark, body, valid):
+    assert one(spark, P.is_json(F.lit(body)).alias("j")).j == valid
+    if valid:
+        assert one(spark, P.record_count(F.lit(body)).alias("n")).n == 0
+    else:
+        with pytest.raises(Exception, match="not valid JSON"):
+            one(spark, P.record_count(F.lit(body)).alias("n"))

@@ -117,9 +117,7 @@ def test_gate_skips_models_downstream_of_a_failed_check(spark, ws):
 
 def test_inventory_lists_published_files(spark, ws, tmp_path):
     jobs.build_lake(spark, ws, gate=False)
-    listed = inventory.list_files(spark, ws.gold).collect()
-    assert listed
-    for r in listed:
-        local = r.path.removeprefix("file:")
-        assert os.path.getsize(local) == r.size_bytes
+    listed = {r.path.removeprefix("file:"): r.size_bytes for r in inventory.list_files(spark, ws.gold).collect()}
+    walked = [os.path.join(folder, name) for folder, _, names in os.walk(ws.gold) for name in names]
+    assert listed == {path: os.path.getsize(path) for path in walked} and listed
     assert inventory.list_files(spark, str(tmp_path / "absent")).count() == 0

@@ -66,9 +66,13 @@ def brute_force(spark, tables):
             if start is None or end is None or start > end:
                 status[run_id] = "empty"
                 continue
+            before = dict(store)
             for d in _days(start, end):
                 land(d)
             ok = load(_days(start - dt.timedelta(days=lookback), end))
+            if not ok:  # a missing object stops the backfill before it writes anything
+                store.clear()
+                store.update(before)
         else:
             ok = land(run_date) == 0 and load(_days(run_date - dt.timedelta(days=lookback), run_date))
         status[run_id] = "succeeded" if ok else "failed"

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from stationlake import schemas
 from stationlake.operators import staging
+from stationlake.plans import streams as plans
 from stationlake.sources import bronze
+from stationlake.sources import tables as src
 from stationlake.streaming import jobs as streams
 from tests import helpers
 
@@ -104,3 +106,9 @@ def test_bronze_stream_retracts_rewritten_objects(spark, tmp_path):
     want = staging.silver_lake(bronze.current_objects(spark.createDataFrame(writes, schemas.BRONZE_OBJECTS)))
     assert helpers.spark_rows(got) == helpers.spark_rows(want)
     assert sorted(float(r.value) for r in got.collect()) == [2.0, 3.0]
+
+
+def test_late_alerts_read_a_table_held_as_a_folder(spark, tables, tmp_path):
+    src.raw_readings(spark, tables).repartition(3).write.parquet(str(tmp_path / "raw_readings.parquet"))
+    from_folder = plans.stream_late_reading_alerts(spark, str(tmp_path))
+    assert from_folder.count() == plans.stream_late_reading_alerts(spark, tables).count() > 0
