@@ -151,6 +151,6 @@ def resolve_fact_long(fact: DataFrame, dims_station: DataFrame, dims_date: DataF
     """
     st = dims_station.select(F.col("station_key").alias("_sk"), "station_id")
     dd = dims_date.select(F.col("date_key").alias("_dk"), F.col("date_day").alias("observation_date"))
-    out = fact.join(_maybe_broadcast(st), F.col("station_key") == F.col("_sk"), "left")
-    out = out.join(_maybe_broadcast(dd), F.col("date_key") == F.col("_dk"), "left")
+    out = fact.join(st, F.col("station_key") == F.col("_sk"), "left")
+    out = out.join(dd, F.col("date_key") == F.col("_dk"), "left")
     return out.select("observation_key", "station_id", "observation_date", "datatype", "value")
