@@ -3,11 +3,14 @@
 Plain Parquet folders support neither DELETE nor MERGE, so a replacement
 rewrites whole partitions: for the partitions the touched keys fall in, the
 new content is every surviving row (keys not touched) plus the new rows.
-That content is staged under the shared checkpoint folder first, which also
-cuts its lineage from the table being overwritten, and is then swapped in
-with a dynamic partition overwrite that leaves every other partition
-untouched.  A touched partition whose new content is empty is cleared with a
-static overwrite of that one partition.
+
+Every partition has two slots, ``a`` and ``b``, and a small commit file names
+the one that holds its current rows.  A replacement writes the new content once,
+into the other slot, and then adds a commit that switches all touched partitions
+together.  A job that stops before the commit has changed nothing that readers
+see, and its rerun overwrites what it left in the spare slots.  A table thus
+takes at most twice its size, and rows read from it stay readable until the
+second replacement after that.
 
 Tables are partitioned by the month (default) or the day of a date column.
 Whole-table scans (every build rereads the full raw table) dominate the cost
@@ -16,30 +19,32 @@ fewer partitions keep listings fast and files large while a table is small
 or medium.  A very large table is better split by day: a daily load then
 rewrites one day, not a month, and every partition still holds many files'
 worth of rows.
-
-A rerun with the same inputs stages the same content and overwrites the same
-partitions, so replacements are idempotent and an interrupted one is
-finished by running it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.sinks.workspace import new_scratch
-
+from stationlake.sources.inventory import file_system
 
 # Partition units a table may be split by.
 PARTITION_UNITS = ("month", "day")
 
+SLOT = "slot"
+# Spark's folder name for rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Commit files live here, numbered from 0; Spark skips folders with a leading underscore.
+COMMITS = "_commits"
+
 
 @dataclass(frozen=True)
 class DatePartitionedTable:
@@ -74,71 +79,105 @@ class DatePartitionedTable:
             return day
         return day.replace(day=1)
 
-    def _stored(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(self.partition_column, T.DateType())])
-
     def _partition_name(self, value: dt.date | None) -> str:
-        # Spark stores rows whose partition value is null under this folder name.
-        text = value.isoformat() if value is not None else "__HIVE_DEFAULT_PARTITION__"
-        return f"{self.partition_column}={text}"
-
-    def _partition_path(self, value: dt.date | None) -> str:
-        return os.path.join(self.path, self._partition_name(value))
+        return f"{self.partition_column}={value.isoformat() if value is not None else NULL_PARTITION}"
+
+    # Commits: which slot holds each partition.
+
+    def _commit_numbers(self, spark: SparkSession) -> list[int]:
+        files, folder = file_system(spark, os.path.join(self.path, COMMITS))
+        if not files.exists(folder):
+            return []
+        return sorted((int(f.getPath().getName()) for f in files.listStatus(folder)), reverse=True)
+
+    def _slots(self, spark: SparkSession) -> dict[str, str]:
+        """The current slot of every partition that has rows, by partition folder name."""
+        for number in self._commit_numbers(spark):
+            files, path = file_system(spark, os.path.join(self.path, COMMITS, str(number)))
+            stream = files.open(path)
+            try:
+                return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            except json.JSONDecodeError:
+                continue  # its writer stopped half way, so the commit before it still holds
+            finally:
+                stream.close()
+        return {}
+
+    def _commit(self, spark: SparkSession, slots: dict[str, str]) -> None:
+        """Make ``slots`` the current ones; fails if another writer commits at the same time."""
+        number = max(self._commit_numbers(spark), default=-1) + 1
+        files, path = file_system(spark, os.path.join(self.path, COMMITS, str(number)))
+        stream = files.create(path, False)
+        try:
+            stream.write(bytearray(json.dumps(slots, sort_keys=True), "utf-8"))
+        finally:
+            stream.close()
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.format("binaryFile").load(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        return bool(self._commit_numbers(spark))
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the empty table when absent."""
         if not self.exists(spark):
-            spark.createDataFrame([], self._stored()).write.mode("errorifexists").partitionBy(
-                self.partition_column
-            ).parquet(self.path)
+            self._commit(spark, {})
+
+    # Reading.
+
+    def _read(self, spark: SparkSession, slots: dict[str, str]) -> DataFrame:
+        if not slots:
+            return spark.createDataFrame([], self.schema)
+        stored = T.StructType(
+            [*self.schema.fields, T.StructField(SLOT, T.StringType()), T.StructField(self.partition_column, T.DateType())]
+        )
+        folders = [os.path.join(self.path, f"{SLOT}={slot}", name) for name, slot in sorted(slots.items())]
+        return spark.read.schema(stored).option("basePath", self.path).parquet(*folders).select(*self.schema.fieldNames())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the declared data columns."""
-        self.ensure(spark)
-        return spark.read.schema(self._stored()).parquet(self.path).select(*self.schema.fieldNames())
+        """All rows, with the declared data columns; none if the table is absent."""
+        return self._read(spark, self._slots(spark))
 
-    def read_partitions(self, spark: SparkSession, values: Sequence[dt.date | None]) -> DataFrame:
+    def read_partitions(self, spark: SparkSession, values: Iterable[dt.date | None]) -> DataFrame:
         """Rows of the named partitions only (``None`` names the null partition).
 
-        Absent partitions contribute nothing.  One glob over the partition
-        folders with ``basePath`` avoids listing the whole table.
+        Absent partitions contribute nothing, and other partitions are not listed.
         """
-        if not values:
-            return spark.createDataFrame([], self.schema)
-        names = ",".join(self._partition_name(v) for v in set(values))
-        try:
-            return (
-                spark.read.schema(self._stored())
-                .option("basePath", self.path)
-                .parquet(os.path.join(self.path, "{" + names + "}"))
-                .select(*self.schema.fieldNames())
-            )
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
+        names = {self._partition_name(v) for v in values}
+        return self._read(spark, {name: slot for name, slot in self._slots(spark).items() if name in names})
 
     def read_dates(self, spark: SparkSession, dates: Sequence[dt.date | None]) -> DataFrame:
         """Rows whose date column is one of ``dates`` (a null date matches null)."""
-        values = sorted({self.partition_value(d) for d in dates}, key=lambda v: (v is None, v))
         days = [d for d in dates if d is not None]
         match = F.col(self.date_column).isin(*days) if days else F.lit(False)
         if any(d is None for d in dates):
             match = match | F.col(self.date_column).isNull()
-        return self.read_partitions(spark, values).where(match)
+        return self.read_partitions(spark, {self.partition_value(d) for d in dates}).where(match)
+
+    # Writing.
 
     def _layout_key(self) -> list[str]:
-        """Partition column, then station and date where the table has them."""
+        """Slot and partition columns, then station and date where the table has them."""
         names = self.schema.fieldNames()
-        return [self.partition_column, *[c for c in ("station_id", self.date_column) if c in names]]
-
-    def _write(self, df: DataFrame, mode: str, dynamic: bool, path: str | None = None) -> None:
-        out = df.select(*self.schema.fieldNames(), self.partition_of(self.date_column).alias(self.partition_column))
+        return [SLOT, self.partition_column, *[c for c in ("station_id", self.date_column) if c in names]]
+
+    def _files(self, spark: SparkSession, partitions: Iterable[str]) -> dict[tuple[str, str], set[str]]:
+        """Names of the data files in both slots of some partitions, by (partition, slot)."""
+        files, pattern = file_system(spark, os.path.join(self.path, f"{SLOT}=*", "{" + ",".join(partitions) + "}", "part-*"))
+        found = defaultdict(set)
+        for status in files.globStatus(pattern) or []:
+            slot, partition, name = status.getPath().toString().split("/")[-3:]
+            found[partition, slot.removeprefix(f"{SLOT}=")].add(name)
+        return found
+
+    def _write(self, spark: SparkSession, rows: DataFrame, touched: list[str] | None = None) -> None:
+        """Replace the touched partitions (all, by default) by ``rows``, which lie in them."""
+        current = self._slots(spark)
+        replaced = current if touched is None else touched
+        listed = ["*"] if touched is None else touched
+        value = self.partition_of(self.date_column)
+        name = F.concat(F.lit(f"{self.partition_column}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
+        in_a = [p for p in replaced if current.get(p) == "a"]
+        spare = F.when(name.isin(in_a), "b").otherwise("a")
+        before = self._files(spark, listed)
         # Range partitioning on (partition, station, day) sends each
         # partition to a run of adjacent tasks sized by its volume: a busy
         # month (or a hot station within it) spreads over several tasks
@@ -146,16 +185,22 @@ class DatePartitionedTable:
         # stay few.  Sorting by the same key gives the writer its partition
         # order and tight row-group statistics on station and day.
         key = self._layout_key()
-        writer = out.repartitionByRange(*key).sortWithinPartitions(*key).write.mode(mode)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        elif mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition_column).parquet(path or self.path)
+        out = rows.select(*self.schema.fieldNames(), spare.alias(SLOT), value.alias(self.partition_column))
+        (
+            out.repartitionByRange(*key)
+            .sortWithinPartitions(*key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SLOT, self.partition_column)
+            .parquet(self.path)
+        )
+        # File names are unique to a write, so a slot with the same files as before got no rows.
+        written = {p: slot for (p, slot), names in self._files(spark, listed).items() if names != before.get((p, slot))}
+        self._commit(spark, {p: slot for p, slot in current.items() if p not in replaced} | written)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole contents with ``rows`` in one static overwrite."""
-        self._write(rows, "overwrite", dynamic=False)
+        """Replace the whole contents with ``rows``."""
+        self._write(rows.sparkSession, rows)
 
     def replace_keyed_rows(self, spark: SparkSession, key_cols: Sequence[str], touched: DataFrame,
                            new_rows: DataFrame) -> None:
@@ -165,7 +210,8 @@ class DatePartitionedTable:
         are replaced, also when no new row carries them; ``new_rows`` must
         only carry touched keys.  Rows of other keys in the same partitions
         survive, and other partitions are neither read nor written.  Keys
-        match null-safely: a null key part is a value of its own.
+        match null-safely: a null key part is a value of its own.  Running the
+        same replacement again changes nothing.
         """
         self.ensure(spark)
         touched = touched.select(*key_cols).distinct()
@@ -180,16 +226,4 @@ class DatePartitionedTable:
             match = term if match is None else match & term
         survivors = existing.join(renamed, match, "left_anti")
         content = survivors.unionByName(new_rows.select(*self.schema.fieldNames()))
-        staging = DatePartitionedTable(
-            os.path.join(new_scratch(spark, "stage"), "content"), self.schema, self.date_column, self.unit
-        )
-        staging._write(content, "errorifexists", dynamic=False)
-        staged = staging.read(spark)
-        present = {
-            r[0] for r in staged.select(self.partition_of(self.date_column)).distinct().collect()
-        }
-        if present:
-            self._write(staged, "overwrite", dynamic=True)
-        for p in parts:
-            if p not in present:
-                spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self._partition_path(p))
+        self._write(spark, content, [self._partition_name(p) for p in parts])

@@ -10,6 +10,16 @@ INVENTORY = T.StructType(
 )
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it.
+
+    The checksummed local file system hides its checksum files, so the plain one is used.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (files.getRaw() if files.getUri().getScheme() == "file" else files), path
+
+
 def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file under ``prefix``, recursively, with its byte length.
 
@@ -17,11 +27,7 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     to the folder's total.  Folders are not rows, and an absent or empty prefix
     yields no rows rather than an error.  Only file metadata is read.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(prefix)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.getUri().getScheme() == "file":
-        files = files.getRaw()  # the checksummed local file system hides its checksum files
+    files, path = file_system(spark, prefix)
     found = []
     if files.exists(path):
         listing = files.listFiles(path, True)
