@@ -56,6 +56,15 @@ LOAD_COUNTS = T.StructType(
 )
 
 
+REFRESH_RUNS = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("failed_requests", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 class RunFailed(RuntimeError):
     """A run stopped: a request failed every attempt or an object is missing."""
 
@@ -94,6 +103,11 @@ class Workspace:
     def lake(self, name: str) -> str:
         return os.path.join(self.root, "lake", name)
 
+    @property
+    def refresh_runs(self) -> str:
+        """Log of refreshes: run date, failed requests, and whether the run succeeded."""
+        return os.path.join(self.root, "refresh_runs")
+
     @property
     def gold(self) -> str:
         return os.path.join(self.root, "gold")
@@ -112,12 +126,13 @@ def new_workspace(spark: SparkSession, purpose: str, partition_unit: str = "mont
 
 def read_store(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Current objects of the landing store as (station_id, ingestion_date, written_at, body)."""
-    return bronze.current_objects(ws.bronze.read(spark))
+    return ws.bronze.read(spark)
 
 
 def land_objects(spark: SparkSession, ws: Workspace, objects: DataFrame) -> None:
     """Write objects to their station and day keys, overwriting those keys only."""
     ws.bronze.replace_keyed_rows(spark, OBJECT_KEY, objects.select(*OBJECT_KEY), objects)
+    publish_silver(spark, ws)
 
 
 def seed_store(spark: SparkSession, ws: Workspace, log: DataFrame) -> None:
@@ -199,12 +214,14 @@ def refresh_bronze(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     """Fetch the run date and the three days before for every configured station.
 
     Successful payloads overwrite their objects; other objects stay.  The
-    outcome table lists every request; ``failed_requests`` marks the run as
-    failed when positive.
+    outcome table lists every request.  The run is added to the workspace's
+    ``refresh_runs``, marked failed if any request failed.
     """
     resolved = fetch_and_land(spark, ws, configured, responses, [run_date])
     outcomes = requests.refresh_outcomes(resolved)
     failed = resolved.where(F.col("outcome") != "ok").count()
+    run = (run_date, failed, "failed" if failed else "succeeded")
+    spark.createDataFrame([run], REFRESH_RUNS).write.mode("append").parquet(ws.refresh_runs)
     return RefreshResult(outcomes, failed)
 
 
@@ -236,7 +253,7 @@ def load_partitions(spark: SparkSession, ws: Workspace, configured: DataFrame, d
     if not days:
         return spark.createDataFrame([], LOAD_COUNTS)
     store = ws.bronze.read_dates(spark, days)
-    objects = bronze.current_objects(store).join(expected, OBJECT_KEY, "left_semi")
+    objects = store.join(expected, OBJECT_KEY, "left_semi")
     missing = find_missing(expected, objects)
     n_missing = missing.count()
     if n_missing:
@@ -244,6 +261,7 @@ def load_partitions(spark: SparkSession, ws: Workspace, configured: DataFrame, d
         raise MissingObjects(f"{n_missing} landed objects missing, e.g. {sample}")
     new_rows = staging.flatten_to_raw(objects)
     ws.raw.replace_keyed_rows(spark, OBJECT_KEY, expected, new_rows)
+    publish_silver(spark, ws)
     loaded = ws.raw.read_dates(spark, days)
     counts = loaded.groupBy(*OBJECT_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
     return expected.join(counts, OBJECT_KEY, "left").select(
@@ -258,6 +276,23 @@ def load_raw(spark: SparkSession, ws: Workspace, configured: DataFrame, run_date
     return load_partitions(spark, ws, configured, days)
 
 
+# Names for SQL users.
+
+def publish_silver(spark: SparkSession, ws: Workspace) -> None:
+    """Register both variants' silver as views over the raw table and the landing store.
+
+    A view computes silver when it is read.  Loads and landings call this
+    again, so that the views cover the rows they wrote.
+    """
+    sink.publish_view(staging.silver_warehouse(read_raw(spark, ws)), "stg_observations")
+    sink.publish_view(staging.silver_lake(read_store(spark, ws)), "lake_stg_observations")
+
+
+def _publish_mart(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace a mart's table and register it under its name."""
+    return sink.publish_view(sink.replace_table(df, path), name)
+
+
 # Builds with gates.
 
 @dataclass(frozen=True)
@@ -305,13 +340,14 @@ def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True,
     """
     steps = [
         ModelStep("raw", lambda m: raw if raw is not None else read_raw(spark, ws)),
-        ModelStep("silver", lambda m: sink.publish_view(
-            _stage(spark, staging.silver_warehouse(m["raw"]), "silver"), "stg_observations")),
-        ModelStep("dim_station", lambda m: sink.replace_table(marts.dim_station(m["silver"]), ws.warehouse("dim_station"))),
-        ModelStep("dim_date", lambda m: sink.replace_table(
-            marts.dim_date(m["silver"], padded_names=True), ws.warehouse("dim_date"))),
-        ModelStep("fact", lambda m: sink.replace_table(
-            marts.fact_wide(m["silver"], m["dim_station"], m["dim_date"]), ws.warehouse("fact_observations"))),
+        ModelStep("silver", lambda m: _stage(spark, staging.silver_warehouse(m["raw"]), "silver")),
+        ModelStep("dim_station", lambda m: _publish_mart(
+            marts.dim_station(m["silver"]), ws.warehouse("dim_station"), "dim_station")),
+        ModelStep("dim_date", lambda m: _publish_mart(
+            marts.dim_date(m["silver"], padded_names=True), ws.warehouse("dim_date"), "dim_date")),
+        ModelStep("fact", lambda m: _publish_mart(
+            marts.fact_wide(m["silver"], m["dim_station"], m["dim_date"]), ws.warehouse("fact_observations"),
+            "fact_observations")),
     ]
     return gated_build(spark, steps, quality.WAREHOUSE_CHECKS, quality.WAREHOUSE_INPUTS, gate)
 
@@ -326,11 +362,12 @@ def build_lake(spark: SparkSession, ws: Workspace, gate: bool = True,
     source = (lambda: objects) if objects is not None else (lambda: read_store(spark, ws))
     steps = [
         ModelStep("silver", lambda m: _stage(spark, staging.silver_lake(source()), "silver_lake")),
-        ModelStep("dim_station", lambda m: sink.replace_table(marts.dim_station(m["silver"]), ws.lake("dim_station"))),
-        ModelStep("dim_date", lambda m: sink.replace_table(
-            marts.dim_date(m["silver"], padded_names=False), ws.lake("dim_date"))),
-        ModelStep("fact", lambda m: sink.publish_parquet(
-            marts.fact_long(m["silver"], m["dim_station"], m["dim_date"]), ws.gold_fact)),
+        ModelStep("dim_station", lambda m: _publish_mart(
+            marts.dim_station(m["silver"]), ws.lake("dim_station"), "lake_dim_station")),
+        ModelStep("dim_date", lambda m: _publish_mart(
+            marts.dim_date(m["silver"], padded_names=False), ws.lake("dim_date"), "lake_dim_date")),
+        ModelStep("fact", lambda m: _publish_mart(
+            marts.fact_long(m["silver"], m["dim_station"], m["dim_date"]), ws.gold_fact, "lake_fact_observations")),
     ]
     return gated_build(spark, steps, quality.LAKE_CHECKS, quality.LAKE_INPUTS, gate)
 
@@ -441,6 +478,7 @@ def sequential_loads(spark: SparkSession, ws: Workspace, configured: DataFrame,
 def reload_raw(spark: SparkSession, ws: Workspace, rows: DataFrame) -> None:
     """Empty the raw table and write exactly ``rows`` in one replacement."""
     ws.raw.replace_all(rows)
+    publish_silver(spark, ws)
 
 
 def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.keys import object_key
 from stationlake.operators import marts, staging
+from stationlake.plans.jobs import Workspace, new_workspace
 from stationlake.sinks import tables as sink
 from stationlake.sinks.workspace import new_scratch
 from stationlake.sources import bronze
@@ -50,10 +51,13 @@ def dim_date_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dim_date(_silver_warehouse(spark, tables_dir), padded_names=True)
 
 
-def fact_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide daily fact, written as a fully replaced table and read back."""
-    fact = marts.fact_wide(_silver_warehouse(spark, tables_dir))
-    return sink.replace_table(fact, os.path.join(new_scratch(spark, "fact_wide"), "fact_wide"))
+def fact_wide(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Wide daily fact, written as a fully replaced table and read back.
+
+    It replaces the fact of the given workspace, or goes to a new one.
+    """
+    ws = ws or new_workspace(spark, "fact-wide")
+    return sink.replace_table(marts.fact_wide(_silver_warehouse(spark, tables_dir)), ws.warehouse("fact_observations"))
 
 
 def fact_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,10 +98,13 @@ def dim_date_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dim_date(_silver_lake(spark, tables_dir), padded_names=False)
 
 
-def fact_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long lake fact, published as a Parquet folder and read back."""
-    fact = marts.fact_long(_silver_lake(spark, tables_dir))
-    return sink.publish_parquet(fact, os.path.join(new_scratch(spark, "gold"), "fact_observations"))
+def fact_long(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Long lake fact, published as a Parquet folder and read back.
+
+    It replaces what the gold folder of the given workspace holds, or goes to a new one.
+    """
+    ws = ws or new_workspace(spark, "fact-long")
+    return sink.replace_table(marts.fact_long(_silver_lake(spark, tables_dir)), ws.gold_fact)
 
 
 def fact_long_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writing tables: full replacement, Parquet publication, catalog views."""
+"""Writing tables: full replacement and session views."""
 
 from __future__ import annotations
 
@@ -18,11 +18,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Publish a table as a Parquet folder at a fixed location, replacing it."""
-    return replace_table(df, path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a session view, recomputed on every read."""
     df.createOrReplaceTempView(name)
