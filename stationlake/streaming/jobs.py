@@ -129,9 +129,9 @@ LATEST_VERSIONS = T.StructType(
 )
 
 
-def silver_state_table(out_dir: str) -> DatePartitionedTable:
+def silver_state_table(out_dir: str, partition_unit: str = "month") -> DatePartitionedTable:
     """Latest non-null version of every reading, before the bound."""
-    return DatePartitionedTable(os.path.join(out_dir, "latest_versions"), LATEST_VERSIONS, "observation_date")
+    return DatePartitionedTable(os.path.join(out_dir, "latest_versions"), LATEST_VERSIONS, "observation_date", partition_unit)
 
 
 def merge_silver_batch(spark: SparkSession, state: DatePartitionedTable, batch: DataFrame) -> None:
@@ -170,9 +170,13 @@ def silver_from_state(state_rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_silver_upsert(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
-    """Maintain warehouse silver from a raw-row stream; the final silver table."""
-    state = silver_state_table(out_dir)
+def stream_silver_upsert(spark: SparkSession, source: DataFrame, out_dir: str, partition_unit: str = "month") -> DataFrame:
+    """Maintain warehouse silver from a raw-row stream; the final silver table.
+
+    A batch rewrites the months of its readings, or only their days if
+    ``partition_unit`` is ``day``, which suits large networks.
+    """
+    state = silver_state_table(out_dir, partition_unit)
     state.ensure(spark)
     writer = (
         source.writeStream.foreachBatch(each_batch(lambda df: merge_silver_batch(spark, state, df)))
@@ -227,10 +231,16 @@ def merge_bronze_batch(spark: SparkSession, objects: DatePartitionedTable, silve
     silver.replace_keyed_rows(spark, bronze.OBJECT_KEY, keys, rows)
 
 
-def stream_bronze_to_silver_lake(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
-    """Maintain lake silver from a stream of object writes; the final silver rows."""
-    objects = DatePartitionedTable(os.path.join(out_dir, "current_objects"), CURRENT_OBJECTS, "ingestion_date")
-    silver = DatePartitionedTable(os.path.join(out_dir, "silver_lake"), KEYED_SILVER_LAKE, "ingestion_date")
+def stream_bronze_to_silver_lake(spark: SparkSession, source: DataFrame, out_dir: str,
+                                 partition_unit: str = "month") -> DataFrame:
+    """Maintain lake silver from a stream of object writes; the final silver rows.
+
+    ``partition_unit`` sets what a batch rewrites, as in :func:`stream_silver_upsert`.
+    """
+    objects = DatePartitionedTable(
+        os.path.join(out_dir, "current_objects"), CURRENT_OBJECTS, "ingestion_date", partition_unit
+    )
+    silver = DatePartitionedTable(os.path.join(out_dir, "silver_lake"), KEYED_SILVER_LAKE, "ingestion_date", partition_unit)
     objects.ensure(spark)
     silver.ensure(spark)
     writer = (

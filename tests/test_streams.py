@@ -5,9 +5,13 @@ import os
 import random
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from stationlake import schemas
 from stationlake.operators import staging
 from stationlake.plans import streams as plans
+from stationlake.sinks.partitions import DatePartitionedTable
 from stationlake.sources import bronze
 from stationlake.sources import tables as src
 from stationlake.streaming import jobs as streams
@@ -112,3 +116,49 @@ def test_late_alerts_read_a_table_held_as_a_folder(spark, tables, tmp_path):
     src.raw_readings(spark, tables).repartition(3).write.parquet(str(tmp_path / "raw_readings.parquet"))
     from_folder = plans.stream_late_reading_alerts(spark, str(tmp_path))
     assert from_folder.count() == plans.stream_late_reading_alerts(spark, tables).count() > 0
+
+
+def stopping_commits(monkeypatch, after):
+    """Let a number of table commits pass, then fail every further one."""
+    commit, left = DatePartitionedTable._commit, [after]
+
+    def limited(self, spark, slots):
+        left[0] -= 1
+        if left[0] < 0:
+            raise RuntimeError("stopped")
+        commit(self, spark, slots)
+
+    monkeypatch.setattr(DatePartitionedTable, "_commit", limited)
+
+
+def run_stopped_then_again(spark, monkeypatch, run, folder, schema, after):
+    def source():
+        return streams.read_stream(spark, folder, schema, "part*.parquet", max_files_per_trigger=1)
+
+    with monkeypatch.context() as patched:
+        stopping_commits(patched, after)
+        with pytest.raises(StreamingQueryException):
+            run(spark, source(), folder + "-out", "day")
+    return run(spark, source(), folder + "-out", "day")
+
+
+def test_silver_stream_stopped_in_a_batch_resumes_without_loss_or_repeats(spark, tmp_path, monkeypatch):
+    rows = made_up_readings(n=120, seed=8)
+    folder = str(tmp_path / "in")
+    write_batches(spark, rows, schemas.RAW_READINGS, folder, batches=3)
+    got = run_stopped_then_again(spark, monkeypatch, streams.stream_silver_upsert, folder, schemas.RAW_READINGS, after=2)
+    want = staging.silver_warehouse(spark.createDataFrame(rows, schemas.RAW_READINGS))
+    assert helpers.spark_rows(got) == helpers.spark_rows(want)
+
+
+def test_bronze_stream_stopped_between_its_two_tables_resumes_without_loss_or_repeats(spark, tmp_path, monkeypatch):
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    text = '{"results": [{"date": "2024-01-01T00:00:00", "datatype": "TMAX", "value": %s}]}'
+    writes = [(s, day, at + dt.timedelta(hours=h), text % h) for h in range(3) for s in ("A", "B")]
+    folder = str(tmp_path / "in")
+    write_batches(spark, writes, schemas.BRONZE_OBJECTS, folder, batches=3)
+    # two commits create the tables, two belong to the first batch, and the next one to the second batch's objects
+    got = run_stopped_then_again(
+        spark, monkeypatch, streams.stream_bronze_to_silver_lake, folder, schemas.BRONZE_OBJECTS, after=5
+    )
+    assert sorted((r.station_id, float(r.value)) for r in got.collect()) == [("A", 2.0), ("B", 2.0)]
