@@ -132,7 +132,6 @@ def read_store(spark: SparkSession, ws: Workspace) -> DataFrame:
 def land_objects(spark: SparkSession, ws: Workspace, objects: DataFrame) -> None:
     """Write objects to their station and day keys, overwriting those keys only."""
     ws.bronze.replace_keyed_rows(spark, OBJECT_KEY, objects.select(*OBJECT_KEY), objects)
-    publish_silver(spark, ws)
 
 
 def seed_store(spark: SparkSession, ws: Workspace, log: DataFrame) -> None:
@@ -209,6 +208,16 @@ def fetch_and_land(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     return resolved
 
 
+def _refresh(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
+             run_date: dt.date) -> RefreshResult:
+    """Fetch, land and log one run."""
+    resolved = fetch_and_land(spark, ws, configured, responses, [run_date])
+    failed = resolved.where(F.col("outcome") != "ok").count()
+    run = (run_date, failed, "failed" if failed else "succeeded")
+    spark.createDataFrame([run], REFRESH_RUNS).write.mode("append").parquet(ws.refresh_runs)
+    return RefreshResult(requests.refresh_outcomes(resolved), failed)
+
+
 def refresh_bronze(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
                    run_date: dt.date) -> RefreshResult:
     """Fetch the run date and the three days before for every configured station.
@@ -217,12 +226,9 @@ def refresh_bronze(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     outcome table lists every request.  The run is added to the workspace's
     ``refresh_runs``, marked failed if any request failed.
     """
-    resolved = fetch_and_land(spark, ws, configured, responses, [run_date])
-    outcomes = requests.refresh_outcomes(resolved)
-    failed = resolved.where(F.col("outcome") != "ok").count()
-    run = (run_date, failed, "failed" if failed else "succeeded")
-    spark.createDataFrame([run], REFRESH_RUNS).write.mode("append").parquet(ws.refresh_runs)
-    return RefreshResult(outcomes, failed)
+    result = _refresh(spark, ws, configured, responses, run_date)
+    publish_lake_silver(spark, ws)
+    return result
 
 
 # Load.
@@ -261,7 +267,6 @@ def load_partitions(spark: SparkSession, ws: Workspace, configured: DataFrame, d
         raise MissingObjects(f"{n_missing} landed objects missing, e.g. {sample}")
     new_rows = staging.flatten_to_raw(objects)
     ws.raw.replace_keyed_rows(spark, OBJECT_KEY, expected, new_rows)
-    publish_silver(spark, ws)
     loaded = ws.raw.read_dates(spark, days)
     counts = loaded.groupBy(*OBJECT_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
     return expected.join(counts, OBJECT_KEY, "left").select(
@@ -273,18 +278,23 @@ def load_raw(spark: SparkSession, ws: Workspace, configured: DataFrame, run_date
              lookback_days: int = 0) -> DataFrame:
     """Load the run date (and ``lookback_days`` before it) into the raw table."""
     days = requests.date_range(run_date - dt.timedelta(days=lookback_days or 0), run_date)
-    return load_partitions(spark, ws, configured, days)
+    counts = load_partitions(spark, ws, configured, days)
+    publish_warehouse_silver(spark, ws)
+    return counts
 
 
 # Names for SQL users.
 
-def publish_silver(spark: SparkSession, ws: Workspace) -> None:
-    """Register both variants' silver as views over the raw table and the landing store.
+# A view computes silver when it is read, from the files that were current when it was
+# registered.  Jobs that change a table register its view again, once, when they are done.
 
-    A view computes silver when it is read.  Loads and landings call this
-    again, so that the views cover the rows they wrote.
-    """
+def publish_warehouse_silver(spark: SparkSession, ws: Workspace) -> None:
+    """Register warehouse silver as a view over the raw table."""
     sink.publish_view(staging.silver_warehouse(read_raw(spark, ws)), "stg_observations")
+
+
+def publish_lake_silver(spark: SparkSession, ws: Workspace) -> None:
+    """Register lake silver as a view over the landing store."""
     sink.publish_view(staging.silver_lake(read_store(spark, ws)), "lake_stg_observations")
 
 
@@ -428,6 +438,8 @@ def backfill_warehouse(spark: SparkSession, ws: Workspace, configured: DataFrame
     _check_range_objects(spark, ws, configured, resolved, days)
     land_successes(spark, ws, resolved)
     counts = _stage(spark, load_partitions(spark, ws, configured, days), "loaded")
+    publish_warehouse_silver(spark, ws)
+    publish_lake_silver(spark, ws)
     report, _ = build_warehouse(spark, ws, gate)
     return counts, report
 
@@ -442,6 +454,7 @@ def backfill_lake(spark: SparkSession, ws: Workspace, configured: DataFrame, res
     if not days:
         return read_published_fact(spark, ws), spark.createDataFrame([], quality.REPORT_SCHEMA)
     fetch_and_land(spark, ws, configured, responses, days)
+    publish_lake_silver(spark, ws)
     report, built = build_lake(spark, ws, gate)
     fact = built.get("fact")
     if fact is None:
@@ -472,13 +485,14 @@ def sequential_loads(spark: SparkSession, ws: Workspace, configured: DataFrame,
         except MissingObjects:
             break
         done.append(day)
+    publish_warehouse_silver(spark, ws)
     return done
 
 
 def reload_raw(spark: SparkSession, ws: Workspace, rows: DataFrame) -> None:
     """Empty the raw table and write exactly ``rows`` in one replacement."""
     ws.raw.replace_all(rows)
-    publish_silver(spark, ws)
+    publish_warehouse_silver(spark, ws)
 
 
 def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
@@ -508,12 +522,15 @@ def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, r
                 land_successes(spark, ws, resolved)
                 load_partitions(spark, ws, configured, loaded)
             else:
-                refresh = refresh_bronze(spark, ws, configured, responses, run.run_date)
+                refresh = _refresh(spark, ws, configured, responses, run.run_date)
                 if refresh.failed_requests:
                     raise RunFailed(f"{refresh.failed_requests} requests failed")
-                load_raw(spark, ws, configured, run.run_date, lookback)
+                days = requests.date_range(run.run_date - dt.timedelta(days=lookback), run.run_date)
+                load_partitions(spark, ws, configured, days)
             log.append((run.run_id, run.run_date, run.mode, "succeeded"))
         except RunFailed:
             log.append((run.run_id, run.run_date, run.mode, "failed"))
+    publish_warehouse_silver(spark, ws)
+    publish_lake_silver(spark, ws)
     schema = "run_id BIGINT, run_date DATE, mode STRING, status STRING"
     return spark.createDataFrame(log, schema)
