@@ -58,12 +58,16 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         for mask in range(len(MASKS))
     ]
     seeds = tables.staged(reduce(DataFrame.union, by_mask), "benchmark-seeds")
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
     texts = documents.where("text is not null").select("doc_id", _word_hashes(F.col("text")).alias("words"))
     turns = " ".join(f"when {mask} then {_seed('words', mask)}" for mask in range(len(MASKS)))
     in_turn = f"transform({_positions('words')}, i -> case i % {len(MASKS)} {turns} end)"
-    hits = texts.select("*", F.expr(f"posexplode({in_turn})").alias("at", "seed")).join(seeds, "seed")
+    positions = F.expr(f"posexplode({in_turn})").alias("at", "seed")
+    if seeds.count() <= BROADCAST_SEEDS:
+        hits = texts.select("*", positions).join(F.broadcast(seeds), "seed")
+    else:
+        # positions are shuffled without their text; documents with a hit get it back
+        found = texts.select(F.col("doc_id").alias("_found"), positions).join(seeds, "seed")
+        hits = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")))
     length = f"least({OVERLAP_WORDS}, size(item_words))"
     hits = hits.withColumn("back", F.expr(f"greatest(0, item_at + {length} - size(item_words))")).where("at >= back")
     equal = F.expr(

@@ -10,7 +10,7 @@ from tests.llm.made_texts import documents, empty, prose
 ITEMS = "item_id long, text string"
 
 
-def test_overlaps_survive_replaced_words(spark):
+def test_overlaps_survive_replaced_words(spark, monkeypatch):
     item = prose(1, 40)
     words = item.split()
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(words))
@@ -23,6 +23,8 @@ def test_overlaps_survive_replaced_words(spark):
     assert next(r.first_word for r in found if r.doc_id == 1) == 50
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [4, 5, 6, 7, 8]
     assert decontamination.find_overlaps(docs, empty(spark, ITEMS)).count() == 0
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 0)
+    assert sorted(decontamination.find_overlaps(docs, benchmark).collect()) == sorted(found)
 
 
 def test_license_phrases_and_notices(spark):
