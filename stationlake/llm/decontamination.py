@@ -22,6 +22,9 @@ SPAN = 1 + max(max(mask) for mask in MASKS)
 #: An overlap is this many aligned words of an item, at least so many of them equal.
 OVERLAP_WORDS = 13
 EQUAL_WORDS = 10
+#: A text is searched in stretches of this many words, so that the cost of a very long one stays in
+#: proportion to its length.  A multiple of the number of masks, so that every word keeps its mask.
+STRETCH_WORDS = 256 * len(MASKS)
 #: Seeds up to this number are broadcast (about 100 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -43,6 +46,14 @@ def _positions(words: str) -> str:
     return f"if(size({words}) < {SPAN}, array(), sequence(0, size({words}) - {SPAN}))"
 
 
+def _stretches(documents: DataFrame) -> DataFrame:
+    """Every text in stretches that share OVERLAP_WORDS - 1 words: doc_id, begin (its first word), words."""
+    texts = documents.where("text is not null").select("doc_id", _word_hashes(F.col("text")).alias("all_words"))
+    begins = f"sequence(0, greatest(size(all_words) - 1, 0), {STRETCH_WORDS})"
+    cut = f"transform({begins}, b -> struct(b as begin, slice(all_words, b + 1, {STRETCH_WORDS + OVERLAP_WORDS - 1}) as words))"
+    return texts.select("doc_id", F.expr(f"inline({cut})"))
+
+
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark text: doc_id, item_id, first_word, last_word, most_equal.
 
@@ -58,23 +69,23 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         for mask in range(len(MASKS))
     ]
     seeds = tables.staged(reduce(DataFrame.union, by_mask), "benchmark-seeds")
-    texts = documents.where("text is not null").select("doc_id", _word_hashes(F.col("text")).alias("words"))
+    texts = _stretches(documents)
     turns = " ".join(f"when {mask} then {_seed('words', mask)}" for mask in range(len(MASKS)))
     in_turn = f"transform({_positions('words')}, i -> case i % {len(MASKS)} {turns} end)"
     positions = F.expr(f"posexplode({in_turn})").alias("at", "seed")
     if seeds.count() <= BROADCAST_SEEDS:
         hits = texts.select("*", positions).join(F.broadcast(seeds), "seed")
     else:
-        # positions are shuffled without their text; documents with a hit get it back
-        found = texts.select(F.col("doc_id").alias("_found"), positions).join(seeds, "seed")
-        hits = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")))
+        # positions are shuffled without their words; stretches with a hit get them back
+        found = texts.select(F.col("doc_id").alias("_found"), F.col("begin").alias("_begin"), positions).join(seeds, "seed")
+        hits = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")) & (F.col("begin") == F.col("_begin")))
     length = f"least({OVERLAP_WORDS}, size(item_words))"
     hits = hits.withColumn("back", F.expr(f"greatest(0, item_at + {length} - size(item_words))")).where("at >= back")
     equal = F.expr(
         f"size(filter(zip_with(slice(words, at - back + 1, {length}), slice(item_words, item_at - back + 1, {length}), "
         "(a, b) -> a = b), same -> same))"
     )
-    overlaps = hits.select("doc_id", "item_id", (F.col("at") - F.col("back")).alias("start"), equal.alias("equal"), F.expr(length).alias("length"))
+    overlaps = hits.select("doc_id", "item_id", (F.col("begin") + F.col("at") - F.col("back")).alias("start"), equal.alias("equal"), F.expr(length).alias("length"))
     return (
         overlaps.where(F.col("equal") >= F.ceil(F.col("length") * EQUAL_WORDS / OVERLAP_WORDS))
         .groupBy("doc_id", "item_id")

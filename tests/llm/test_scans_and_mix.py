@@ -94,3 +94,16 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "score"]
     assert sorted(r.doc_id for r in docs.collect()) == list(range(40))
+
+
+def test_overlaps_are_found_wherever_they_lie_in_a_long_text(spark):
+    item = " ".join(f"item{i}" for i in range(13))
+    filler = [f"word{i}" for i in range(3 * decontamination.STRETCH_WORDS)]
+    edge = decontamination.STRETCH_WORDS
+    places = [0, *range(edge - 14, edge + 3), 2 * edge - 6, len(filler)]
+    texts = [(at, " ".join([*filler[:at], item, *filler[at:]])) for at in places]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_overlaps(documents, benchmark).where("most_equal = 13").collect()
+    assert {r.doc_id for r in found} == set(places)
+    assert all(r.first_word <= r.doc_id <= r.last_word for r in found)
