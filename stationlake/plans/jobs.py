@@ -103,6 +103,11 @@ class Workspace:
     def lake(self, name: str) -> str:
         return os.path.join(self.root, "lake", name)
 
+    @property
+    def quarantine(self) -> str:
+        """Raw rows set aside, with the checks they break."""
+        return os.path.join(self.root, "quarantine")
+
     @property
     def refresh_runs(self) -> str:
         """Log of refreshes: run date, failed requests, and whether the run succeeded."""
@@ -156,7 +161,7 @@ class RefreshResult:
     failed_requests: int
 
 
-def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write a DataFrame under the checkpoint folder and read it back.
 
     Cuts lineage so that later actions neither recompute nor re-request it.
@@ -176,7 +181,7 @@ def resolve_runs(spark: SparkSession, configured: DataFrame, responses: DataFram
     """
     grid = requests.request_grid(configured, run_dates)
     answers = responses.where(F.col("requested_on").isin(list(run_dates)))
-    return _stage(spark, requests.resolve_with_arrival(grid, answers), "fetch")
+    return stage(spark, requests.resolve_with_arrival(grid, answers), "fetch")
 
 
 def land_successes(spark: SparkSession, ws: Workspace, resolved: DataFrame) -> None:
@@ -255,7 +260,7 @@ def load_partitions(spark: SparkSession, ws: Workspace, configured: DataFrame, d
     """
     ws.raw.ensure(spark)
     days = sorted(set(days))
-    expected = _stage(spark, expected_partitions(configured, days), "expected")
+    expected = stage(spark, expected_partitions(configured, days), "expected")
     if not days:
         return spark.createDataFrame([], LOAD_COUNTS)
     store = ws.bronze.read_dates(spark, days)
@@ -350,7 +355,7 @@ def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True,
     """
     steps = [
         ModelStep("raw", lambda m: raw if raw is not None else read_raw(spark, ws)),
-        ModelStep("silver", lambda m: _stage(spark, staging.silver_warehouse(m["raw"]), "silver")),
+        ModelStep("silver", lambda m: stage(spark, staging.silver_warehouse(m["raw"]), "silver")),
         ModelStep("dim_station", lambda m: _publish_mart(
             marts.dim_station(m["silver"]), ws.warehouse("dim_station"), "dim_station")),
         ModelStep("dim_date", lambda m: _publish_mart(
@@ -371,7 +376,7 @@ def build_lake(spark: SparkSession, ws: Workspace, gate: bool = True,
     """
     source = (lambda: objects) if objects is not None else (lambda: read_store(spark, ws))
     steps = [
-        ModelStep("silver", lambda m: _stage(spark, staging.silver_lake(source()), "silver_lake")),
+        ModelStep("silver", lambda m: stage(spark, staging.silver_lake(source()), "silver_lake")),
         ModelStep("dim_station", lambda m: _publish_mart(
             marts.dim_station(m["silver"]), ws.lake("dim_station"), "lake_dim_station")),
         ModelStep("dim_date", lambda m: _publish_mart(
@@ -437,7 +442,7 @@ def backfill_warehouse(spark: SparkSession, ws: Workspace, configured: DataFrame
     resolved = resolve_runs(spark, configured, responses, days)
     _check_range_objects(spark, ws, configured, resolved, days)
     land_successes(spark, ws, resolved)
-    counts = _stage(spark, load_partitions(spark, ws, configured, days), "loaded")
+    counts = stage(spark, load_partitions(spark, ws, configured, days), "loaded")
     publish_warehouse_silver(spark, ws)
     publish_lake_silver(spark, ws)
     report, _ = build_warehouse(spark, ws, gate)

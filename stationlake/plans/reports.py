@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.keys import object_key
-from stationlake.operators import audits, climate, landing, marts, quality, requests, sketches, staging
+from stationlake.operators import audits, climate, history, landing, marts, quality, requests, sketches, staging
 from stationlake.sources import bronze
 from stationlake.sources import tables as src
 
@@ -57,6 +57,16 @@ def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.snow_season_summary(_fact(spark, tables_dir))
 
 
+def unit_normalised_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide fact with values of stations that report tenths converted."""
+    return history.unit_normalised_fact(_fact(spark, tables_dir))
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of every reading's values."""
+    return history.reading_history(_raw(spark, tables_dir))
+
+
 def diurnal_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and widest daily high-low spread per station and month."""
     return climate.diurnal_temperature_range(_fact(spark, tables_dir))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import jobs
+from stationlake.plans import jobs, repairs
 from stationlake.sources import bronze, inventory
 from stationlake.sources import tables as src
 
@@ -204,6 +204,26 @@ def reload_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_raw(spark, ws)
 
 
+def rebuild_warehouse_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recreate the warehouse from the landed payloads alone; the new wide fact."""
+    return repairs.rebuild_from_bronze(spark, _workspace(spark, tables_dir, "rebuild"))
+
+
+def quarantine_and_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set bad raw rows aside so that the gated build runs through; the rows set aside."""
+    ws = jobs.new_workspace(spark, "quarantine")
+    quarantine, report = repairs.quarantine_and_build(spark, ws, src.raw_readings(spark, tables_dir))
+    failed = [r.check_id for r in report.where("status != 'pass'").collect()]
+    if failed:
+        raise jobs.RunFailed(f"checks failed in spite of the quarantine: {failed}")
+    return quarantine
+
+
+def sync_raw_with_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the raw partitions that lag behind their landed objects; those partitions."""
+    return repairs.sync_raw_with_bronze(spark, _workspace(spark, tables_dir, "sync", raw=True))
+
+
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of the gold folder that a lake build publishes, with their sizes."""
     ws = jobs.new_workspace(spark, "inventory")
