@@ -97,6 +97,13 @@ class Workspace:
             os.path.join(self.root, "raw"), schemas.RAW_READINGS, DATE_COLUMN, self.partition_unit
         )
 
+    @property
+    def maintained_fact(self) -> parts.DatePartitionedTable:
+        """The wide fact in a form that single station-days can be replaced in."""
+        return parts.DatePartitionedTable(
+            os.path.join(self.root, "maintained_fact"), schemas.FACT_WIDE, "observation_date", self.partition_unit
+        )
+
     def warehouse(self, name: str) -> str:
         return os.path.join(self.root, "warehouse", name)
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import jobs, repairs
+from stationlake.plans import incremental, jobs, repairs
 from stationlake.sources import bronze, inventory
 from stationlake.sources import tables as src
 
@@ -130,6 +130,18 @@ def load_raw_for_run_date(spark: SparkSession, tables_dir: str, run_date: dt.dat
     return jobs.load_raw(spark, ws, _configured(spark, tables_dir), run_date, lookback_days)
 
 
+def incremental_fact_wide(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Load a run date and merge it into the published wide fact; the station-days that changed.
+
+    Without a run date, the last fully landed day is loaded; without one, nothing.
+    """
+    ws = _workspace(spark, tables_dir, "incremental", raw=True)
+    incremental.publish_fact(spark, ws)
+    run_date = run_date or last_fully_landed_day(spark, tables_dir)
+    days = [run_date] if run_date is not None else []
+    return incremental.load_and_merge(spark, ws, _configured(spark, tables_dir), days)
+
+
 def warehouse_daily_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
                         lookback_days: int = 0, gate: bool = True) -> DataFrame:
     """Daily warehouse run: refresh, load, rebuild and check, gated."""

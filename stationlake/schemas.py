@@ -99,3 +99,17 @@ TABLES = {
     "station_list": STATION_LIST,
     "run_calendar": RUN_CALENDAR,
 }
+
+FACT_WIDE = T.StructType(
+    [
+        T.StructField("observation_key", T.StringType()),
+        T.StructField("station_key", T.StringType()),
+        T.StructField("date_key", T.StringType()),
+        T.StructField("station_id", T.StringType()),
+        T.StructField("observation_date", T.DateType()),
+        T.StructField("temp_max_c", WAREHOUSE_VALUE),
+        T.StructField("temp_min_c", WAREHOUSE_VALUE),
+        T.StructField("precipitation_mm", WAREHOUSE_VALUE),
+        T.StructField("snowfall_mm", WAREHOUSE_VALUE),
+    ]
+)
