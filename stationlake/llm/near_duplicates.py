@@ -11,6 +11,11 @@ every class is compared with a few of the most central ones, not with all others
 the classes whose bands most documents have.  Copies that were edited independently are
 all nearer to their common original than to each other, and that original, or
 the copy closest to it, is the most central.
+
+Pages of one template share table keys without being linked, and then the central
+ones say nothing about the rest.  Classes that share a key and are still in different
+groups are therefore searched exactly, by their rarest shingles: two similar sets
+have one in common among the first few, in any fixed order of all shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm import tables
@@ -34,6 +39,8 @@ BANDS = 10
 BAND_ROWS = 2
 #: Parts that classes are dealt into by a hash; the most central class of each part in a table key is a hub.
 HUB_PARTS = 8
+#: Shingles are ordered by how often their bucket occurs, 2**BUCKET_BITS buckets in all.
+BUCKET_BITS = 18
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, 2 * BANDS * BAND_ROWS), dtype=np.uint64)
 
@@ -98,8 +105,11 @@ def _lists(values: np.ndarray, given: np.ndarray) -> pa.Array:
     return pa.compute.if_else(pa.array(given), lists, pa.scalar(None, lists.type))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (hub, class_id) of classes that share a table key, each class with the key's most central ones."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (hub, class_id) of classes that share a table key, each class with the key's most central ones.
+
+    Also returns the rows (key, class_id) of every key in which some classes were not paired.
+    """
     bands = classes.select("class_id", "n_documents", "n_shingles", F.explode("left").alias("band"), F.lit(True).alias("is_left")).union(
         classes.select("class_id", "n_documents", "n_shingles", F.explode("right"), F.lit(False))
     )
@@ -122,11 +132,88 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     top = F.max(F.struct("centrality", "class_id", "n_shingles")).alias("top")
     hubs = keys.groupBy("key", "part").agg(top, F.count("*").alias("classes"))
     hubs = tables.staged(hubs.select("key", "classes", "top.class_id", "top.n_shingles"), "table-hubs")
-    many = hubs.groupBy("key").agg(F.sum("classes").alias("classes")).where("classes > 1").select("key")
-    hubs = hubs.join(many, "key").select("key", F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
+    sizes = hubs.groupBy("key").agg(F.sum("classes").alias("classes"), F.count("*").alias("hubs"))
+    crowded = keys.join(sizes.where("classes > hubs + 1").select("key"), "key").select("key", "class_id")
+    hubs = hubs.join(sizes.where("classes > 1").select("key"), "key").select("key", F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     near_size = 100 * F.least("n_shingles", "hub_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub_shingles")
     pairs = keys.join(tables.staged(hubs, "shared-hubs"), "key").where(F.col("hub") != F.col("class_id")).where(near_size)
-    return pairs.select(F.greatest("hub", "class_id").alias("class_id"), F.least("hub", "class_id").alias("hub")).distinct()
+    return pairs.select(F.greatest("hub", "class_id").alias("class_id"), F.least("hub", "class_id").alias("hub")).distinct(), crowded
+
+
+def unsettled_classes(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Classes that share a crowded key with one of another component: class_id, component, weight (its classes here)."""
+    named = crowded.join(components.toDF("class_id", "component"), "class_id", "left")
+    named = tables.staged(named.select("key", "class_id", F.coalesce("component", "class_id").alias("component")), "crowded-keys")
+    mixed = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    unsettled = tables.staged(named.join(mixed.select("key"), "key").select("class_id", "component").distinct(), "unsettled-classes")
+    return unsettled.join(unsettled.groupBy("component").agg(F.count("*").alias("weight")), "component")
+
+
+def rare_shingle_pairs(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs (hub, class_id) of different components that can be similar enough.
+
+    Similar sets of m and n shingles have at least c = (m + n) * SIMILARITY / (100 + SIMILARITY)
+    in common.  The first common one, from rare to frequent, has c - 1 others behind it in both sets.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("class_id"), F.col("text").cast("string"))
+    texts = texts.join(classes.select("class_id", "component", "weight").hint("merge"), "class_id")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows, hashes = _shingles(split_words(batch.column("text"), codes=FOLDED_CODES))
+            parts = np.split(hashes, np.searchsorted(rows, np.arange(1, len(batch))))
+            columns = [*(batch.column(c) for c in ("class_id", "component", "weight")), pa.array([p.tobytes() for p in parts], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["class_id", "component", "weight", "shingles"])
+
+    sets = tables.staged(texts.mapInArrow(pack, "class_id long, component long, weight long, shingles binary"), "unsettled-sets")
+    shift = np.uint64(64 - BUCKET_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(seen, (np.frombuffer(shingles.as_buffer(), np.uint64) >> shift).astype(np.int64), 1)
+        filled = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(seen[filled])], ["bucket", "seen"])
+
+    totals = sets.select("shingles").mapInArrow(count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
+    frequency = np.zeros(1 << BUCKET_BITS, np.int64)
+    frequency[totals["bucket"].to_numpy()] = totals["seen"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for shingles in batch.column("shingles"):
+                hashes = np.frombuffer(shingles.as_buffer(), np.uint64)
+                order = np.lexsort((hashes, frequency[(hashes >> shift).astype(np.int64)]))
+                found.append(hashes[order[: len(hashes) - -(-SIMILARITY * len(hashes) // 100) + 1]])
+            lengths = np.array([len(f) for f in found], np.int64)
+            rows = pa.array(np.repeat(np.arange(len(found)), lengths))
+            sizes = pa.array([len(s.as_buffer()) // 8 for s in batch.column("shingles")], pa.int64())
+            columns = [*(batch.column(c).take(rows) for c in ("class_id", "component", "weight")), sizes.take(rows)]
+            places = np.concatenate([np.arange(n) for n in lengths]) if len(found) else np.zeros(0, np.int64)
+            hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+            columns += [pa.array(places, pa.int64()), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["class_id", "component", "weight", "size", "place", "shingle"])
+
+    rare = sets.mapInArrow(rarest, "class_id long, component long, weight long, size long, place long, shingle long")
+    same = Window.partitionBy("shingle")
+    rare = rare.withColumn("other", F.min("component").over(same)).withColumn("main", F.max(F.struct("weight", "component")).over(same)["component"])
+    rare = rare.withColumn("mixed", F.max(F.col("component") != F.col("other")).over(same)).where("mixed")
+    rare = tables.staged(rare.select("shingle", "class_id", "component", "size", "place", (F.col("component") == F.col("main")).alias("is_main")), "rare-shingles")
+    # members of a shingle's largest component meet the others only, not each other
+    shorter = rare.where((100 + SIMILARITY) * (F.col("size") - F.col("place")) >= 2 * SIMILARITY * F.col("size"))
+    shorter = shorter.select("shingle", F.col("is_main").alias("side"), *[F.col(c).alias(f"short_{c}") for c in ("class_id", "component", "size", "place")])
+    sides = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    longer = rare.withColumn("side", F.explode(sides)).drop("is_main")
+    common = SIMILARITY * (F.col("size") + F.col("short_size"))
+    pairs = shorter.join(longer, ["shingle", "side"]).where(
+        (F.col("component") != F.col("short_component"))
+        & (F.col("short_size") <= F.col("size"))
+        & ((100 + SIMILARITY) * (F.col("size") - F.col("place")) >= common)
+        & ((100 + SIMILARITY) * (F.col("short_size") - F.col("short_place")) >= common)
+    )
+    return pairs.select(F.greatest("short_class_id", "class_id").alias("class_id"), F.least("short_class_id", "class_id").alias("hub")).distinct()
 
 
 def confirm_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -203,8 +290,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("n_shingles", "left", "right")],
     )
     classes = tables.staged(classes, "document-classes")
-    pairs = tables.staged(candidate_pairs(classes), "candidate-pairs")
-    components = connected_components(confirm_pairs(pairs, documents))
+    pairs, crowded = candidate_pairs(classes)
+    components = connected_components(confirm_pairs(tables.staged(pairs, "candidate-pairs"), documents))
+    unsettled = tables.staged(unsettled_classes(crowded, components), "unsettled-weights")
+    if not unsettled.isEmpty():
+        pairs = tables.staged(rare_shingle_pairs(unsettled, documents), "rare-pairs")
+        components = connected_components(components.union(confirm_pairs(pairs, documents)))
     named = classes.join(components, F.col("class_id") == F.col("node"), "left")
     named = tables.staged(named.select("set_high", "set_low", F.coalesce("component", "class_id").alias("component_id")), "class-components")
     grouped = sketches.select("doc_id", "n_shingles", "set_high", "set_low").join(named, ["set_high", "set_low"], "left")

@@ -44,6 +44,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_near_copies_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HUB_PARTS", 1)  # crowds the keys with few pages
+    template = prose(1, 170).split()
+    rows = []
+    for i in range(100):
+        page = template + prose(1000 + i, 35).split()
+        at = random.Random(i).randrange(5, 145)
+        rows += [(i, " ".join(page)), (1000 + i, " ".join(page[:at] + prose(2000 + i, 20).split() + page[at + 20 :]))]
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(documents(spark, rows)).collect()}
+    assert found == {i: i % 1000 for i, _ in rows} == brute_components(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.group_near_duplicates(empty(spark)).count() == 0
 
