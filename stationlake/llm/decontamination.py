@@ -3,28 +3,28 @@
 A spaced seed hashes some of the words in a span and ignores the rest, by a
 fixed mask, so a passage still shares hashes after single words were replaced.
 Hashes of the benchmark items are joined with those of every position of every
-document, and around each hit the aligned words are compared.  Items are hashed
-with every mask at every word, documents with the masks in turn from word to word.
+document, and all aligned stretches of an overlap's length around a hit are compared.
+Both sides are hashed with every mask at every word, and the masks are chosen so that
+wherever the replaced words of an overlap lie, some mask fits between them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm import tables
 
 #: Word offsets that each mask reads.
-MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
-SPAN = 1 + max(max(mask) for mask in MASKS)
+MASKS = ((0, 1, 2, 5), (0, 2, 3, 4))
+#: Shorter items are not searched for.
+LEAST_ITEM_WORDS = 9
 #: An overlap is this many aligned words of an item, at least so many of them equal.
 OVERLAP_WORDS = 13
 EQUAL_WORDS = 10
 #: A text is searched in stretches of this many words, so that the cost of a very long one stays in
-#: proportion to its length.  A multiple of the number of masks, so that every word keeps its mask.
-STRETCH_WORDS = 256 * len(MASKS)
+#: proportion to its length.
+STRETCH_WORDS = 512
 #: Seeds up to this number are broadcast (about 100 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -42,8 +42,13 @@ def _seed(words: str, mask: int) -> str:
     return f"xxhash64({mask}, {', '.join(f'get({words}, i + {offset})' for offset in MASKS[mask])})"
 
 
-def _positions(words: str) -> str:
-    return f"if(size({words}) < {SPAN}, array(), sequence(0, size({words}) - {SPAN}))"
+def _seeds(words: str) -> str:
+    """Position and hash for every mask at every word where it fits."""
+    by_mask = []
+    for mask, offsets in enumerate(MASKS):
+        positions = f"if(size({words}) <= {max(offsets)}, array(), sequence(0, size({words}) - {max(offsets) + 1}))"
+        by_mask.append(f"transform({positions}, i -> struct(i as at, {_seed(words, mask)} as seed))")
+    return f"concat({', '.join(by_mask)})"
 
 
 def _stretches(documents: DataFrame) -> DataFrame:
@@ -61,18 +66,14 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item (all, if it has fewer) stand in the document with at most
     OVERLAP_WORDS - EQUAL_WORDS replaced.  first_word and last_word are the first
     starts of such overlaps, most_equal the equal words of the best.  Items of
-    fewer than SPAN words, null texts and clean documents give no row.
+    fewer than LEAST_ITEM_WORDS words, null texts and clean documents give no row.
     """
     items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("item_words")).distinct()
-    by_mask = [
-        items.select("*", F.expr(f"posexplode(transform({_positions('item_words')}, i -> {_seed('item_words', mask)}))").alias("item_at", "seed"))
-        for mask in range(len(MASKS))
-    ]
-    seeds = tables.staged(reduce(DataFrame.union, by_mask), "benchmark-seeds")
+    items = items.where(F.size("item_words") >= LEAST_ITEM_WORDS)
+    seeds = items.select("*", F.expr(f"inline({_seeds('item_words')})").alias("item_at", "seed"))
+    seeds = tables.staged(seeds, "benchmark-seeds")
     texts = _stretches(documents)
-    turns = " ".join(f"when {mask} then {_seed('words', mask)}" for mask in range(len(MASKS)))
-    in_turn = f"transform({_positions('words')}, i -> case i % {len(MASKS)} {turns} end)"
-    positions = F.expr(f"posexplode({in_turn})").alias("at", "seed")
+    positions = F.expr(f"inline({_seeds('words')})").alias("at", "seed")
     if seeds.count() <= BROADCAST_SEEDS:
         hits = texts.select("*", positions).join(F.broadcast(seeds), "seed")
     else:
@@ -80,12 +81,16 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = texts.select(F.col("doc_id").alias("_found"), F.col("begin").alias("_begin"), positions).join(seeds, "seed")
         hits = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")) & (F.col("begin") == F.col("_begin")))
     length = f"least({OVERLAP_WORDS}, size(item_words))"
-    hits = hits.withColumn("back", F.expr(f"greatest(0, item_at + {length} - size(item_words))")).where("at >= back")
+    first = f"greatest(0, item_at - at, item_at + {min(max(mask) for mask in MASKS) + 1} - {length})"
+    last = f"least(item_at, size(item_words) - {length})"
+    starts = F.expr(f"explode(if({first} > {last}, array(), sequence({first}, {last})))").alias("item_start")
+    aligned = hits.select("doc_id", "item_id", "begin", "words", "item_words", (F.col("at") - F.col("item_at")).alias("shift"), starts)
     equal = F.expr(
-        f"size(filter(zip_with(slice(words, at - back + 1, {length}), slice(item_words, item_at - back + 1, {length}), "
+        f"size(filter(zip_with(slice(words, shift + item_start + 1, {length}), slice(item_words, item_start + 1, {length}), "
         "(a, b) -> a = b), same -> same))"
     )
-    overlaps = hits.select("doc_id", "item_id", (F.col("begin") + F.col("at") - F.col("back")).alias("start"), equal.alias("equal"), F.expr(length).alias("length"))
+    start = (F.col("begin") + F.col("shift") + F.col("item_start")).alias("start")
+    overlaps = aligned.select("doc_id", "item_id", start, equal.alias("equal"), F.expr(length).alias("length"))
     return (
         overlaps.where(F.col("equal") >= F.ceil(F.col("length") * EQUAL_WORDS / OVERLAP_WORDS))
         .groupBy("doc_id", "item_id")

@@ -1,5 +1,7 @@
 """Benchmark overlaps, license notices, the source mix and the whole pipeline."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 
@@ -107,3 +109,15 @@ def test_overlaps_are_found_wherever_they_lie_in_a_long_text(spark):
     found = decontamination.find_overlaps(documents, benchmark).where("most_equal = 13").collect()
     assert {r.doc_id for r in found} == set(places)
     assert all(r.first_word <= r.doc_id <= r.last_word for r in found)
+
+
+def test_overlaps_are_found_wherever_their_words_are_replaced(spark):
+    item = prose(1, 30).split()
+    rows, items = [], [(0, " ".join(item))]
+    for n, passage, replaced in ((0, item[9:22], 3), (1, prose(2, 9).split(), 2)):
+        items += [(n, " ".join(passage))] if n else []
+        for gone in combinations(range(len(passage)), replaced):
+            changed = " ".join("other" if i in gone else w for i, w in enumerate(passage))
+            rows.append((1000 * n + len(rows), f"{prose(3, 12)} {changed} {prose(4, 12)}"))
+    found = decontamination.find_overlaps(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i // 1000) for i, _ in rows)
