@@ -5,6 +5,9 @@ notice's distinct words.  The words of each notice are ordered from rare to
 frequent in the whole corpus.  A matching block must hold one of the first few,
 the notice's prefix; joining on those words alone finds every match, and the
 length and positional filters discard most candidates before words are counted.
+
+Notices are often wrapped, so runs of words that cross line breaks are blocks too,
+each as long as the notice it is compared with.
 """
 
 from __future__ import annotations
@@ -63,6 +66,30 @@ def phrase_places(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_words", F.expr(f"concat({', '.join(places)})").alias("places"))
 
 
+def wrapped_matches(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+    """Matches in texts of several lines, by runs of as many words as the notice has.
+
+    Returns doc_id, block (the line where a run starts), label and containment.
+    """
+    rows = [(label, sorted(set(_split(text))), len(_split(text)), ceil(CONTAINMENT * len(set(_split(text))))) for label, text in notices]
+    held = F.array_intersect(F.split(F.lower("text"), _SEPARATORS, -1), F.array(*[F.lit(w) for w in sorted({w for r in rows for w in r[1]})]))
+    texts = documents.where(F.col("text").contains("\n")).select("doc_id", "text", held.alias("held"))
+    # a text without enough of a notice's words has no run with them
+    possible = [F.size(F.array_intersect("held", F.array(*[F.lit(w) for w in words]))) >= least for _, words, _, least in rows]
+    tokens = F.transform(
+        F.split("text", "\n", -1),
+        lambda line, n: F.transform(F.array_remove(F.split(F.lower(line), _SEPARATORS, -1), ""), lambda word: F.struct(word.alias("word"), n.alias("line"))),
+    )
+    texts = texts.where(reduce(Column.__or__, possible)).select("doc_id", "held", F.flatten(tokens).alias("tokens"))
+    texts = tables.staged(texts.select("doc_id", "held", F.col("tokens.word").alias("words"), F.col("tokens.line").alias("lines")), "license-texts")
+    index = documents.sparkSession.createDataFrame(rows, "label string, notice_words array<string>, length int, least int")
+    pairs = texts.crossJoin(F.broadcast(index)).where(F.size(F.array_intersect("held", "notice_words")) >= F.col("least"))
+    starts = "filter(sequence(0, size(words) - 1), i -> array_contains(notice_words, words[i]))"
+    runs = f"transform({starts}, i -> struct(lines[i] as block, size(array_intersect(slice(words, i + 1, length), notice_words)) as common))"
+    found = pairs.select("doc_id", "label", "least", F.size("notice_words").alias("size"), F.expr(f"inline({runs})"))
+    return found.where("common >= least").select("doc_id", "block", "label", (F.col("common") / F.col("size")).alias("containment"))
+
+
 def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Every block that matches a notice: doc_id, block (line number from 0), label, containment."""
     spark = documents.sparkSession
@@ -94,6 +121,7 @@ def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] = NOTICE
     candidates = candidates.where(after >= F.col("least"))
     common = F.size(F.array_intersect("words", "notice_words"))
     matches = candidates.where(common >= F.col("least")).select("doc_id", "block", "label", (common / F.size("notice_words")).alias("containment"))
+    matches = matches.union(wrapped_matches(documents, notices))
     return matches.groupBy("doc_id", "block", "label").agg(F.max("containment").alias("containment"))
 
 

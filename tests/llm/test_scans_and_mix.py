@@ -42,6 +42,19 @@ def test_license_phrases_and_notices(spark):
     assert license_scan.scan_licenses(empty(spark)).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file */"""
+    apart = "all of them went home\nand the rights to the song\nwere reserved"
+    rows = [(1, f"x = 1\n{mit}"), (2, f"{bsd}\nint x;"), (3, mpl), (4, apart), (5, " ".join(reversed(bsd.split())).replace(" in ", "\n" + "word " * 30))]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, rows)).collect()}
+    assert found == {1: "mit", 2: "bsd", 3: "mpl", 4: "", 5: ""}
+
+
 def test_notice_join_equals_comparing_every_block(spark):
     notices = [("a", "one two three four five six seven eight nine ten"), ("b", "one eleven")]
     texts = ["one two three four five six seven eight nine", "one two three four five six seven eight", "eleven one", "ten nine eight seven six five four three two x\none"]
