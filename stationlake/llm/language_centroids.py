@@ -25,8 +25,10 @@ from stationlake.llm.words import mix, text_bytes, text_slices
 SAMPLE_PER_LANGUAGE = 1_500
 CENTROIDS = 4
 BUCKETS = 4096
-#: A text is rejected below this share of the lowest cosine among the language's sampled texts.
-REJECT_SHARE = 0.2
+#: A text is rejected below this share of a low quantile of the cosines of the language's sampled texts.
+#: The quantile leaves out odd texts, such as one word repeated, which are as far off as another language.
+REJECT_SHARE = 0.9
+FLOOR_QUANTILE = 0.05
 UNKNOWN = "und"
 
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -102,7 +104,7 @@ def fit_centroids(labelled: DataFrame, rarity: np.ndarray) -> pd.DataFrame:
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
         centres = _cluster(vectors, min(CENTROIDS, len(vectors)))
-        floor = REJECT_SHARE * float((vectors @ centres.T).max(axis=1).min())
+        floor = REJECT_SHARE * float(np.quantile((vectors @ centres.T).max(axis=1), FLOOR_QUANTILE))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centres], "floor": floor})
 
     sampled = labelled.join(F.broadcast(chosen.distinct()), "doc_id")

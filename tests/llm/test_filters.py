@@ -1,5 +1,7 @@
 """Quality, language, toxicity and page text."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_centroids.identify_languages(empty(spark)).count() == 0
 
 
+def test_texts_of_an_unlearned_language_are_rejected(spark):
+    rng = random.Random(4)
+    # invented languages that share their letters
+    words = {lang: ["".join(rng.choices("abcde", k=rng.randrange(3, 8))) for _ in range(60)] for lang in ("aa", "bb", "cc")}
+    rows = [(i, " ".join(rng.choices(words[lang], k=80)), lang if lang != "cc" else None, None) for i, lang in enumerate(["aa", "bb", "cc"] * 60)]
+    found = {r.doc_id: r.rejected for r in language_centroids.identify_languages(documents(spark, rows)).collect()}
+    assert [found[i] for i, *_ in rows] == [lang is None for _, _, lang, _ in rows]
+
+
 def test_toxicity_is_learned_for_held_out_texts(spark):
     # "vilx" and "grubo" are invented stand-ins for insults
     insults = ("vilx", "grubo")
