@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm import tables
-from stationlake.llm.words import FOLDED_CODES, Words, mix, split_words, text_slices, window_hashes
+from stationlake.llm.components import connected_components
+from stationlake.llm.shingles import distinct_shingles, shingle_sets, similar_pairs
+from stationlake.llm.words import FOLDED_CODES, mix, split_words, text_slices
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths of intersection over union.
@@ -45,30 +47,6 @@ BUCKET_BITS = 18
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, 2 * BANDS * BAND_ROWS), dtype=np.uint64)
 
 
-def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and hash of every distinct shingle, in order; a shorter text is one shingle."""
-    first, hashes = window_hashes(words, SHINGLE_WORDS)
-    rows = words.rows[first]
-    sizes = np.diff(words.first)
-    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS))
-    if len(short):
-        whole = [mix(np.array([_fold(words.hashes[words.first[r] : words.first[r + 1]])], np.uint64))[0] for r in short]
-        rows, hashes = np.concatenate([rows, short]), np.concatenate([hashes, np.array(whole, np.uint64)])
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return rows[new], hashes[new]
-
-
-def _fold(hashes: np.ndarray) -> int:
-    """One number for a short sequence of word hashes, by order and length."""
-    total = len(hashes)
-    for value in hashes.tolist():
-        total = (total * 0x100000001B3 + value) % 2**64
-    return total
-
-
 def sketch(documents: DataFrame) -> DataFrame:
     """Shingle count, set fingerprint and bands of every whole text.
 
@@ -78,7 +56,7 @@ def sketch(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, hashes = _shingles(split_words(batch.column("text"), codes=FOLDED_CODES))
+            rows, hashes = distinct_shingles(split_words(batch.column("text"), codes=FOLDED_CODES), SHINGLE_WORDS)
             sizes = np.bincount(rows, minlength=len(batch))
             starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
             filled = np.flatnonzero(sizes)
@@ -150,7 +128,7 @@ def unsettled_classes(crowded: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def rare_shingle_pairs(classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """All pairs (hub, class_id) of different components that can be similar enough.
+    """All pairs (hub, class_id) of different components that can be similar enough, with hub_component and component.
 
     Similar sets of m and n shingles have at least c = (m + n) * SIMILARITY / (100 + SIMILARITY)
     in common.  The first common one, from rare to frequent, has c - 1 others behind it in both sets.
@@ -160,7 +138,7 @@ def rare_shingle_pairs(classes: DataFrame, documents: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, hashes = _shingles(split_words(batch.column("text"), codes=FOLDED_CODES))
+            rows, hashes = distinct_shingles(split_words(batch.column("text"), codes=FOLDED_CODES), SHINGLE_WORDS)
             parts = np.split(hashes, np.searchsorted(rows, np.arange(1, len(batch))))
             columns = [*(batch.column(c) for c in ("class_id", "component", "weight")), pa.array([p.tobytes() for p in parts], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["class_id", "component", "weight", "shingles"])
@@ -213,65 +191,18 @@ def rare_shingle_pairs(classes: DataFrame, documents: DataFrame) -> DataFrame:
         & ((100 + SIMILARITY) * (F.col("size") - F.col("place")) >= common)
         & ((100 + SIMILARITY) * (F.col("short_size") - F.col("short_place")) >= common)
     )
-    return pairs.select(F.greatest("short_class_id", "class_id").alias("class_id"), F.least("short_class_id", "class_id").alias("hub")).distinct()
+    ends = [F.struct(F.col(f"{side}class_id").alias("id"), F.col(f"{side}component").alias("component")) for side in ("short_", "")]
+    pairs = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return pairs.selectExpr("low.id hub", "high.id class_id", "low.component hub_component", "high.component component").distinct()
 
 
 def confirm_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    Sets travel as sorted 32-bit hashes of the shingles.
-    """
+    """The rows (hub, class_id, ...) of pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("hub", "class_id")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted.hint("merge"), "doc_id", "left_semi")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rows, hashes = _shingles(split_words(batch.column("text"), codes=FOLDED_CODES))
-            parts = np.split((hashes >> np.uint64(32)).astype(np.uint32), np.searchsorted(rows, np.arange(1, len(batch))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "shingles"])
-
-    sets = tables.staged(texts.mapInArrow(pack, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
-    both = pairs.join(sets.toDF("class_id", "one"), "class_id").join(sets.toDF("hub", "other"), "hub")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                a, b = np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)
-                if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                    similar.append(False)
-                    continue
-                merged = np.concatenate([a, b])
-                merged.sort(kind="stable")
-                common = int((merged[1:] == merged[:-1]).sum())
-                similar.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
-            yield batch.select(["hub", "class_id"]).filter(pa.array(similar, pa.bool_()))
-
-    return both.select("hub", "class_id", "one", "other").mapInArrow(compare, "hub long, class_id long")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest node that each node of the links (a, b) reaches: node, component.
-
-    Alternates two steps until nothing changes: every larger neighbour, then
-    every smaller one, is linked to a node's smallest neighbour instead.  Edges
-    end as stars around the smallest node of each component.
-    """
-    edges = links.toDF("a", "b").where("a != b")
-    edges = tables.staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-edges")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.toDF("node", "component")
-        state = now
-        both = edges.union(edges.select("b", "a"))
-        least = tables.staged(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "component-least")
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        edges = tables.staged(edges.where("a != b"), "component-edges")
-        least = tables.staged(edges.groupBy("a").agg(F.min("b").alias("least")), "component-least")
-        inner = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.toDF("a", "b"))
-        edges = tables.staged(inner.where("a != b").distinct(), "component-edges")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+    sets = shingle_sets(texts, SHINGLE_WORDS).select("doc_id", "shingles").dropDuplicates(["doc_id"])
+    sets = tables.staged(sets, "shingle-sets")
+    return similar_pairs(pairs.join(sets.toDF("class_id", "one"), "class_id").join(sets.toDF("hub", "other"), "hub"), SIMILARITY)
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -291,13 +222,18 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     classes = tables.staged(classes, "document-classes")
     pairs, crowded = candidate_pairs(classes)
-    components = connected_components(confirm_pairs(tables.staged(pairs, "candidate-pairs"), documents))
+    links = confirm_pairs(tables.staged(pairs, "candidate-pairs"), documents)
+    components = connected_components(links.select("hub", "class_id"))
     unsettled = tables.staged(unsettled_classes(crowded, components), "unsettled-weights")
+    merged = None
     if not unsettled.isEmpty():
         pairs = tables.staged(rare_shingle_pairs(unsettled, documents), "rare-pairs")
-        components = connected_components(components.union(confirm_pairs(pairs, documents)))
-    named = classes.join(components, F.col("class_id") == F.col("node"), "left")
-    named = tables.staged(named.select("set_high", "set_low", F.coalesce("component", "class_id").alias("component_id")), "class-components")
+        merged = connected_components(confirm_pairs(pairs, documents).select("hub_component", "component"))
+        merged = merged.toDF("component", "lower")
+    named = classes.join(components.toDF("class_id", "component"), "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+    if merged:
+        named = named.join(merged, "component", "left").withColumn("component", F.coalesce("lower", "component"))
+    named = named.select("set_high", "set_low", F.col("component").alias("component_id"))
     grouped = sketches.select("doc_id", "n_shingles", "set_high", "set_low").join(named, ["set_high", "set_low"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
