@@ -45,9 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` holds two columns of node ids; nodes that are the least of their
     component have no row.  Each task first joins its own links into trees.
-    Then, in every round, the larger neighbours of each node are linked to its
-    least one, and all links of a node meet in one task, which joins them again.
-    A node has at most one link from each task, so no task grows with a component.
+    Then, in every round, the nodes below a root that has a lower one itself move
+    there, and all links of a node meet in one task, which joins them again.
+    A node has at most one link from each task, and the join by roots can be
+    split at any row, so no task grows with a component.
     """
 
     def written(edges: DataFrame) -> tuple[DataFrame, tuple]:
@@ -59,9 +60,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = written(links.toDF("a", "b").where("a != b").mapInArrow(_trees, "a long, b long"))
     before = None
     while state != before and state[0]:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        stars = both.join(least.hint("merge"), "a").where("b > a").select("b", "least").union(least)
+        lower = edges.toDF("b", "lower").hint("merge")
+        moved = edges.join(lower, "b", "left").select("a", F.coalesce("lower", "b").alias("b"))
         before = state
-        edges, state = written(stars.toDF("a", "b").where("a != b").repartition("a").mapInArrow(_trees, "a long, b long"))
+        edges, state = written(moved.repartition("a").mapInArrow(_trees, "a long, b long"))
     return edges.toDF("node", "component").distinct()
