@@ -148,9 +148,14 @@ def silver_lake(objects: DataFrame) -> DataFrame:
     form fails the job) and is truncated to its day; the value is cast to the
     lake decimal.  Nulls, unknown datatypes and repeated readings all stay.
     """
-    recs = bronze.object_records(objects)
-    return recs.select(
+    return typed_records(bronze.object_records(objects))
+
+
+def typed_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Lake silver columns of landed records, with any ``kept`` columns after the station."""
+    return records.select(
         "station_id",
+        *kept,
         D.parse_date_strict("rec_date").alias("observation_date"),
         F.col("rec_datatype").alias("datatype"),
         F.col("rec_value").cast(schemas.LAKE_VALUE).alias("value"),

@@ -45,6 +45,8 @@ def load_and_merge(spark: SparkSession, ws: jobs.Workspace, configured: DataFram
     Returns the changed station-days: ``change`` is inserted, updated or deleted,
     with the new measures (null for deleted).  The same load again changes nothing.
     """
+    ws.raw.ensure(spark)
+    ws.maintained_fact.ensure(spark)
     replaced = ws.raw.read_dates(spark, days).join(configured, "station_id", "left_semi").select(*STATION_DAY)
     before = jobs.stage(spark, replaced.distinct(), "loaded-before")
     jobs.load_partitions(spark, ws, configured, days)

@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 
 from stationlake import schemas
 from stationlake.functions.keys import object_key
+from stationlake.functions.payload import is_json
 from stationlake.operators import marts, quality, requests, staging
+from stationlake.plans import views
 from stationlake.sinks import partitions as parts
 from stationlake.sinks import tables as sink
 from stationlake.sinks.workspace import new_scratch
@@ -73,6 +75,10 @@ class MissingObjects(RunFailed):
     """Expected landed objects are absent; nothing was loaded."""
 
 
+class InvalidObjects(RunFailed):
+    """Landed objects do not hold valid JSON; nothing was loaded."""
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Locations of one deployment's tables.
@@ -239,7 +245,7 @@ def refresh_bronze(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     ``refresh_runs``, marked failed if any request failed.
     """
     result = _refresh(spark, ws, configured, responses, run_date)
-    publish_lake_silver(spark, ws)
+    views.publish_lake_silver(spark, ws.bronze, "lake_stg_observations")
     return result
 
 
@@ -290,26 +296,11 @@ def load_raw(spark: SparkSession, ws: Workspace, configured: DataFrame, run_date
              lookback_days: int = 0) -> DataFrame:
     """Load the run date (and ``lookback_days`` before it) into the raw table."""
     days = requests.date_range(run_date - dt.timedelta(days=lookback_days or 0), run_date)
-    counts = load_partitions(spark, ws, configured, days)
-    publish_warehouse_silver(spark, ws)
-    return counts
+    return load_partitions(spark, ws, configured, days)
 
 
 # Names for SQL users.
 
-# A view computes silver when it is read, from the files that were current when it was
-# registered.  Jobs that change a table register its view again, once, when they are done.
-
-def publish_warehouse_silver(spark: SparkSession, ws: Workspace) -> None:
-    """Register warehouse silver as a view over the raw table."""
-    sink.publish_view(staging.silver_warehouse(read_raw(spark, ws)), "stg_observations")
-
-
-def publish_lake_silver(spark: SparkSession, ws: Workspace) -> None:
-    """Register lake silver as a view over the landing store."""
-    sink.publish_view(staging.silver_lake(read_store(spark, ws)), "lake_stg_observations")
-
-
 def _publish_mart(df: DataFrame, path: str, name: str) -> DataFrame:
     """Replace a mart's table and register it under its name."""
     return sink.publish_view(sink.replace_table(df, path), name)
@@ -360,6 +351,7 @@ def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True,
 
     ``raw`` overrides the workspace's raw table as the source.
     """
+    views.publish_warehouse_silver(spark, ws.raw, "stg_observations")
     steps = [
         ModelStep("raw", lambda m: raw if raw is not None else read_raw(spark, ws)),
         ModelStep("silver", lambda m: stage(spark, staging.silver_warehouse(m["raw"]), "silver")),
@@ -417,21 +409,25 @@ def lake_daily_run(spark: SparkSession, ws: Workspace, configured: DataFrame, re
     return report
 
 
-def _check_range_objects(spark: SparkSession, ws: Workspace, configured: DataFrame, resolved: DataFrame | None,
+def _check_range_objects(spark: SparkSession, ws: Workspace, configured: DataFrame, resolved: DataFrame,
                          days: Sequence[dt.date]) -> None:
-    """Fail before writing when a day of the range would have no object after landing."""
+    """Fail before writing when a day of the range would have no object after landing, or one that isn't valid JSON.
+
+    Fetched bodies are valid, so only objects that stay as they are get read.
+    """
+    ws.bronze.ensure(spark)
     expected = expected_partitions(configured, days)
-    present = ws.bronze.read_dates(spark, days).select(*OBJECT_KEY)
-    if resolved is not None:
-        fetched = resolved.where(F.col("outcome") == "ok").select(
-            "station_id", F.col("target_date").alias("ingestion_date")
-        )
-        present = present.unionByName(fetched)
-    missing = find_missing(expected, present.distinct())
-    n = missing.count()
-    if n:
-        sample = [r.object_key for r in missing.limit(5).collect()]
-        raise MissingObjects(f"{n} landed objects missing, e.g. {sample}")
+    fetched = resolved.where(F.col("outcome") == "ok").select("station_id", F.col("target_date").alias("ingestion_date"))
+    kept = ws.bronze.read_dates(spark, days).join(fetched, OBJECT_KEY, "left_anti").select(*OBJECT_KEY, is_json("body").alias("valid"))
+    present = kept.unionByName(fetched.distinct().withColumn("valid", F.lit(True)))
+    state = expected.join(present, OBJECT_KEY, "left").where("valid is null or not valid")
+    faults = stage(spark, state.select(object_key("station_id", "ingestion_date").alias("object_key"), "valid"), "faults")
+    for fault, condition, error in (("missing", "valid is null", MissingObjects), ("not valid JSON", "not valid", InvalidObjects)):
+        found = faults.where(condition)
+        n = found.count()
+        if n:
+            sample = [r.object_key for r in found.limit(5).collect()]
+            raise error(f"{n} landed objects {fault}, e.g. {sample}")
 
 
 def backfill_warehouse(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
@@ -450,8 +446,6 @@ def backfill_warehouse(spark: SparkSession, ws: Workspace, configured: DataFrame
     _check_range_objects(spark, ws, configured, resolved, days)
     land_successes(spark, ws, resolved)
     counts = stage(spark, load_partitions(spark, ws, configured, days), "loaded")
-    publish_warehouse_silver(spark, ws)
-    publish_lake_silver(spark, ws)
     report, _ = build_warehouse(spark, ws, gate)
     return counts, report
 
@@ -466,7 +460,6 @@ def backfill_lake(spark: SparkSession, ws: Workspace, configured: DataFrame, res
     if not days:
         return read_published_fact(spark, ws), spark.createDataFrame([], quality.REPORT_SCHEMA)
     fetch_and_land(spark, ws, configured, responses, days)
-    publish_lake_silver(spark, ws)
     report, built = build_lake(spark, ws, gate)
     fact = built.get("fact")
     if fact is None:
@@ -497,14 +490,12 @@ def sequential_loads(spark: SparkSession, ws: Workspace, configured: DataFrame,
         except MissingObjects:
             break
         done.append(day)
-    publish_warehouse_silver(spark, ws)
     return done
 
 
 def reload_raw(spark: SparkSession, ws: Workspace, rows: DataFrame) -> None:
     """Empty the raw table and write exactly ``rows`` in one replacement."""
     ws.raw.replace_all(rows)
-    publish_warehouse_silver(spark, ws)
 
 
 def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, responses: DataFrame,
@@ -542,7 +533,5 @@ def replay_calendar(spark: SparkSession, ws: Workspace, configured: DataFrame, r
             log.append((run.run_id, run.run_date, run.mode, "succeeded"))
         except RunFailed:
             log.append((run.run_id, run.run_date, run.mode, "failed"))
-    publish_warehouse_silver(spark, ws)
-    publish_lake_silver(spark, ws)
     schema = "run_id BIGINT, run_date DATE, mode STRING, status STRING"
     return spark.createDataFrame(log, schema)

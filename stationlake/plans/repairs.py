@@ -67,5 +67,4 @@ def sync_raw_with_bronze(spark: SparkSession, ws: jobs.Workspace) -> DataFrame:
     stale = jobs.stage(spark, partitions.where("_stale").drop("_stale"), "stale")
     new_rows = fresh.join(stale, jobs.OBJECT_KEY, "left_semi")
     ws.raw.replace_keyed_rows(spark, jobs.OBJECT_KEY, stale, new_rows)
-    jobs.publish_warehouse_silver(spark, ws)
     return stale

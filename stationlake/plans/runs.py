@@ -15,10 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import incremental, jobs, repairs
+from stationlake.operators import staging
+from stationlake.plans import incremental, jobs, named, repairs, views
+from stationlake.sinks.json_objects import land_json
+from stationlake.sinks.workspace import new_scratch
 from stationlake.sources import bronze, inventory
 from stationlake.sources import tables as src
 
+# The first run that the answer log covers.
+FIRST_RUN = dt.date(2024, 12, 1)
+
 # The range of days that sequential daily loads replay by default.
 SEQUENTIAL_START = dt.date(2024, 11, 1)
 SEQUENTIAL_END = dt.date(2024, 11, 30)
@@ -130,6 +136,36 @@ def load_raw_for_run_date(spark: SparkSession, tables_dir: str, run_date: dt.dat
     return jobs.load_raw(spark, ws, _configured(spark, tables_dir), run_date, lookback_days)
 
 
+def live_silver_warehouse(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Publish warehouse silver as a view, load a day afterwards, and return what the same view then shows."""
+    ws = _workspace(spark, tables_dir, "live-warehouse", raw=True)
+    view = f"warehouse.{named.SILVER}"
+    views.publish_warehouse_silver(spark, ws.raw, view)
+    jobs.load_raw(spark, ws, _configured(spark, tables_dir), run_date or last_fully_landed_day(spark, tables_dir))
+    return spark.table(view)
+
+
+def live_silver_lake(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN) -> DataFrame:
+    """Publish lake silver as a view, land a run's payloads afterwards, and return what the same view then shows."""
+    ws = _workspace(spark, tables_dir, "live-lake")
+    view = f"lake.{named.SILVER}"
+    views.publish_lake_silver(spark, ws.bronze, view)
+    jobs.refresh_bronze(spark, ws, _configured(spark, tables_dir), src.api_responses(spark, tables_dir), run_date)
+    return spark.table(view)
+
+
+def land_and_read_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every current object as a JSON file, and read lake silver from the files in place."""
+    path = new_scratch(spark, "landing")
+    land_json(_current(spark, tables_dir), path)
+    return staging.typed_records(bronze.json_records(spark, path), "ingestion_date")
+
+
+def publish_named_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the raw table, silver and the marts of both variants by name, with the rows each name returns."""
+    return named.publish_marts(spark, _workspace(spark, tables_dir, "named", raw=True))
+
+
 def incremental_fact_wide(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Load a run date and merge it into the published wide fact; the station-days that changed.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
 from stationlake.sinks.workspace import new_scratch
+from stationlake.streaming import answers
 from stationlake.streaming import jobs as streams
 
 # A stream needs a pattern, not a plain path, to take a table held as one file or as a folder of parts.
@@ -44,3 +45,9 @@ def stream_bronze_to_silver_lake(spark: SparkSession, tables_dir: str) -> DataFr
     return streams.stream_bronze_to_silver_lake(
         spark, _bronze_stream(spark, tables_dir), new_scratch(spark, "bronze-to-silver")
     )
+
+
+def stream_answers_to_fact_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide fact maintained from the streamed answers of the readings API."""
+    source = streams.read_stream(spark, tables_dir, schemas.API_RESPONSES, "api_responses.parque[t]")
+    return answers.stream_answers_to_fact_wide(spark, source, new_scratch(spark, "answers-to-fact"))

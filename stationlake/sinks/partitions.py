@@ -4,13 +4,11 @@ Plain Parquet folders support neither DELETE nor MERGE, so a replacement
 rewrites whole partitions: for the partitions the touched keys fall in, the
 new content is every surviving row (keys not touched) plus the new rows.
 
-Every partition has two slots, ``a`` and ``b``, and a small commit file names
-the one that holds its current rows.  A replacement writes the new content once,
-into the other slot, and then adds a commit that switches all touched partitions
-together.  A job that stops before the commit has changed nothing that readers
-see, and its rerun overwrites what it left in the spare slots.  A table thus
-takes at most twice its size, and rows read from it stay readable until the
-second replacement after that.
+The new content is first written beside the table, and then published from
+there by Spark's dynamic partition overwrite.  A job that stops before the copy
+is complete has changed nothing.  One that stops later leaves the complete copy,
+and the next job that writes the table publishes it before anything else, so
+that its own replacement starts from whole partitions.
 
 Tables are partitioned by the month (default) or the day of a date column.
 Whole-table scans (every build rereads the full raw table) dominate the cost
@@ -24,9 +22,7 @@ worth of rows.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -39,11 +35,10 @@ from stationlake.sources.inventory import file_system
 # Partition units a table may be split by.
 PARTITION_UNITS = ("month", "day")
 
-SLOT = "slot"
 # Spark's folder name for rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Commit files live here, numbered from 0; Spark skips folders with a leading underscore.
-COMMITS = "_commits"
+# Set on rows of the prepared copy that only name a partition to be replaced.
+MARKER = "only_names_partition"
 
 
 @dataclass(frozen=True)
@@ -82,67 +77,56 @@ class DatePartitionedTable:
     def _partition_name(self, value: dt.date | None) -> str:
         return f"{self.partition_column}={value.isoformat() if value is not None else NULL_PARTITION}"
 
-    # Commits: which slot holds each partition.
-
-    def _commit_numbers(self, spark: SparkSession) -> list[int]:
-        files, folder = file_system(spark, os.path.join(self.path, COMMITS))
-        if not files.exists(folder):
-            return []
-        return sorted((int(f.getPath().getName()) for f in files.listStatus(folder)), reverse=True)
-
-    def _slots(self, spark: SparkSession) -> dict[str, str]:
-        """The current slot of every partition that has rows, by partition folder name."""
-        for number in self._commit_numbers(spark):
-            files, path = file_system(spark, os.path.join(self.path, COMMITS, str(number)))
-            stream = files.open(path)
-            try:
-                return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            except json.JSONDecodeError:
-                continue  # its writer stopped half way, so the commit before it still holds
-            finally:
-                stream.close()
-        return {}
-
-    def _commit(self, spark: SparkSession, slots: dict[str, str]) -> None:
-        """Make ``slots`` the current ones; fails if another writer commits at the same time."""
-        number = max(self._commit_numbers(spark), default=-1) + 1
-        files, path = file_system(spark, os.path.join(self.path, COMMITS, str(number)))
-        stream = files.create(path, False)
-        try:
-            stream.write(bytearray(json.dumps(slots, sort_keys=True), "utf-8"))
-        finally:
-            stream.close()
+    @property
+    def prepared(self) -> str:
+        """Folder of the prepared copy of replaced partitions."""
+        return f"{self.path}_prepared"
+
+    def _has_file(self, spark: SparkSession, pattern: str) -> bool:
+        files, path = file_system(spark, pattern)
+        return bool(files.globStatus(path))
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._commit_numbers(spark))
+        return self._has_file(spark, self.path)
 
     def ensure(self, spark: SparkSession) -> None:
-        """Create the empty table when absent."""
-        if not self.exists(spark):
-            self._commit(spark, {})
+        """Create the empty table when absent, and finish a replacement that stopped."""
+        if self._has_file(spark, os.path.join(self.prepared, "_SUCCESS")):
+            self._publish(spark)
+        self._keep_schema(spark)
+
+    def _keep_schema(self, spark: SparkSession) -> None:
+        """Leave a file without rows in an empty table, so that SQL can read its columns."""
+        if not self._has_file(spark, os.path.join(self.path, "*", "part-*")):
+            self._clear(spark, None)
+
+    def _clear(self, spark: SparkSession, value: dt.date | None) -> None:
+        """Overwrite one partition by no rows."""
+        empty = spark.createDataFrame([], self.schema)
+        empty.write.mode("overwrite").parquet(os.path.join(self.path, self._partition_name(value)))
 
     # Reading.
 
-    def _read(self, spark: SparkSession, slots: dict[str, str]) -> DataFrame:
-        if not slots:
-            return spark.createDataFrame([], self.schema)
-        stored = T.StructType(
-            [*self.schema.fields, T.StructField(SLOT, T.StringType()), T.StructField(self.partition_column, T.DateType())]
-        )
-        folders = [os.path.join(self.path, f"{SLOT}={slot}", name) for name, slot in sorted(slots.items())]
-        return spark.read.schema(stored).option("basePath", self.path).parquet(*folders).select(*self.schema.fieldNames())
+    def _read(self, spark: SparkSession, path: str, *folders: str, extra: Sequence[T.StructField] = ()) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, *extra, T.StructField(self.partition_column, T.DateType())])
+        return spark.read.schema(stored).option("basePath", path).parquet(*(folders or [path]))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with the declared data columns; none if the table is absent."""
-        return self._read(spark, self._slots(spark))
+        if not self.exists(spark):
+            return spark.createDataFrame([], self.schema)
+        return self._read(spark, self.path).select(*self.schema.fieldNames())
 
     def read_partitions(self, spark: SparkSession, values: Iterable[dt.date | None]) -> DataFrame:
         """Rows of the named partitions only (``None`` names the null partition).
 
         Absent partitions contribute nothing, and other partitions are not listed.
         """
-        names = {self._partition_name(v) for v in values}
-        return self._read(spark, {name: slot for name, slot in self._slots(spark).items() if name in names})
+        folders = [os.path.join(self.path, self._partition_name(v)) for v in set(values)]
+        folders = [f for f in folders if self._has_file(spark, f)]
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return self._read(spark, self.path, *folders).select(*self.schema.fieldNames())
 
     def read_dates(self, spark: SparkSession, dates: Sequence[dt.date | None]) -> DataFrame:
         """Rows whose date column is one of ``dates`` (a null date matches null)."""
@@ -154,53 +138,42 @@ class DatePartitionedTable:
 
     # Writing.
 
-    def _layout_key(self) -> list[str]:
-        """Slot and partition columns, then station and date where the table has them."""
-        names = self.schema.fieldNames()
-        return [SLOT, self.partition_column, *[c for c in ("station_id", self.date_column) if c in names]]
-
-    def _files(self, spark: SparkSession, partitions: Iterable[str]) -> dict[tuple[str, str], set[str]]:
-        """Names of the data files in both slots of some partitions, by (partition, slot)."""
-        files, pattern = file_system(spark, os.path.join(self.path, f"{SLOT}=*", "{" + ",".join(partitions) + "}", "part-*"))
-        found = defaultdict(set)
-        for status in files.globStatus(pattern) or []:
-            slot, partition, name = status.getPath().toString().split("/")[-3:]
-            found[partition, slot.removeprefix(f"{SLOT}=")].add(name)
-        return found
-
-    def _write(self, spark: SparkSession, rows: DataFrame, touched: list[str] | None = None) -> None:
-        """Replace the touched partitions (all, by default) by ``rows``, which lie in them."""
-        current = self._slots(spark)
-        replaced = current if touched is None else touched
-        listed = ["*"] if touched is None else touched
-        value = self.partition_of(self.date_column)
-        name = F.concat(F.lit(f"{self.partition_column}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
-        in_a = [p for p in replaced if current.get(p) == "a"]
-        spare = F.when(name.isin(in_a), "b").otherwise("a")
-        before = self._files(spark, listed)
-        # Range partitioning on (partition, station, day) sends each
-        # partition to a run of adjacent tasks sized by its volume: a busy
-        # month (or a hot station within it) spreads over several tasks
-        # instead of one, and quiet ones share a task, so files per partition
-        # stay few.  Sorting by the same key gives the writer its partition
-        # order and tight row-group statistics on station and day.
-        key = self._layout_key()
-        out = rows.select(*self.schema.fieldNames(), spare.alias(SLOT), value.alias(self.partition_column))
-        (
-            out.repartitionByRange(*key)
-            .sortWithinPartitions(*key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SLOT, self.partition_column)
-            .parquet(self.path)
-        )
-        # File names are unique to a write, so a slot with the same files as before got no rows.
-        written = {p: slot for (p, slot), names in self._files(spark, listed).items() if names != before.get((p, slot))}
-        self._commit(spark, {p: slot for p, slot in current.items() if p not in replaced} | written)
+    def _write(self, rows: DataFrame, path: str, mode: str = "static") -> None:
+        """Overwrite partitions at ``path`` by ``rows``, which carry the partition column.
+
+        Range partitioning on (partition, station, day) sends each partition to a
+        run of adjacent tasks sized by its volume: a busy month (or a hot station
+        within it) spreads over several tasks instead of one, and quiet ones share
+        a task, so files per partition stay few.  Sorting by the same key gives the
+        writer its partition order and tight row-group statistics on station and day.
+        """
+        key = [self.partition_column, *[c for c in ("station_id", self.date_column) if c in self.schema.fieldNames()]]
+        arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        arranged.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(self.partition_column).parquet(path)
+
+    def _publish(self, spark: SparkSession) -> None:
+        """Replace partitions by their prepared copy; doing so again changes nothing."""
+        copy = self._read(spark, self.prepared, extra=[T.StructField(MARKER, T.BooleanType())])
+        filled = copy.groupBy(self.partition_column).agg((~F.bool_and(MARKER)).alias("has_rows")).collect()
+        if any(r.has_rows for r in filled):
+            rows = copy.where(~F.col(MARKER)).drop(MARKER)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_column).parquet(self.path)
+        for r in filled:
+            if not r.has_rows:
+                self._clear(spark, r[0])
+        self._forget_prepared(spark)
+
+    def _forget_prepared(self, spark: SparkSession) -> None:
+        """Overwrite the prepared copy by nothing, once it is published or out of date."""
+        spark.range(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self.prepared)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole contents with ``rows``."""
-        self._write(rows.sparkSession, rows)
+        """Replace the whole contents with ``rows``, which must not come from this table."""
+        spark = rows.sparkSession
+        if self._has_file(spark, os.path.join(self.prepared, "_SUCCESS")):
+            self._forget_prepared(spark)
+        self._write(rows.select(*self.schema.fieldNames(), self.partition_of(self.date_column).alias(self.partition_column)), self.path)
+        self._keep_schema(spark)
 
     def replace_keyed_rows(self, spark: SparkSession, key_cols: Sequence[str], touched: DataFrame,
                            new_rows: DataFrame) -> None:
@@ -226,4 +199,7 @@ class DatePartitionedTable:
             match = term if match is None else match & term
         survivors = existing.join(renamed, match, "left_anti")
         content = survivors.unionByName(new_rows.select(*self.schema.fieldNames()))
-        self._write(spark, content, [self._partition_name(p) for p in parts])
+        content = content.select("*", F.lit(False).alias(MARKER), self.partition_of(self.date_column).alias(self.partition_column))
+        markers = spark.createDataFrame([(True, p) for p in parts], f"{MARKER} boolean, {self.partition_column} date")
+        self._write(content.unionByName(markers, allowMissingColumns=True), self.prepared)
+        self._publish(spark)

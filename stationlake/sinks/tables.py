@@ -1,8 +1,9 @@
-"""Writing tables: full replacement and session views."""
+"""Writing tables: full replacement, and names for SQL users."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -22,3 +23,25 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a session view, recomputed on every read."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Name the Parquet files under ``path`` as a catalog table, in place of an earlier one of that name.
+
+    Folders that only split the files add no columns.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema, recursiveFileLookup="true")
+
+
+def publish_live_view(spark: SparkSession, name: str, query: str) -> None:
+    """Name a query over files as a view: a catalog view if the name has a schema, else one of the session.
+
+    Spark keeps the text and plans it anew on every read, so rows written after
+    the view was made show in it.
+    """
+    schema = name.rpartition(".")[0]
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    spark.sql(f"CREATE OR REPLACE {'' if schema else 'TEMPORARY '}VIEW {name} AS {query}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stationlake import schemas
 from stationlake.functions import payload as P
 
 OBJECT_KEY = ["station_id", "ingestion_date"]
@@ -53,6 +55,20 @@ def object_versions(log: DataFrame) -> DataFrame:
     )
 
 
+def json_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of payloads held as JSON files in folders by station and day, read in place.
+
+    Station and day come from the folder, as exact text and as a date.  The
+    schema is declared, so no file is read to find it, and malformed JSON fails
+    the job.  Output as in :func:`object_records`.
+    """
+    folders = [T.StructField("station_id", T.StringType()), T.StructField("ingestion_date", T.DateType())]
+    files = spark.read.schema(T.StructType([*schemas.PAYLOAD.fields, *folders])).option("mode", "FAILFAST").option("multiLine", True).json(path)
+    # an empty id has the folder that Spark keeps for nulls, and ids are never null
+    station = F.coalesce("station_id", F.lit("")).alias("station_id")
+    return _record_fields(files.select(station, "ingestion_date", F.explode("results").alias("rec")), *OBJECT_KEY)
+
+
 def object_records(objects: DataFrame, *extra: str) -> DataFrame:
     """One row per element of each object's ``results`` array.
 
@@ -64,9 +80,12 @@ def object_records(objects: DataFrame, *extra: str) -> DataFrame:
     exploded = objects.select(
         *OBJECT_KEY, *extra, F.explode(P.payload_records("body")).alias("rec")
     )
+    return _record_fields(exploded, *OBJECT_KEY, *extra)
+
+
+def _record_fields(exploded: DataFrame, *kept: str) -> DataFrame:
     return exploded.select(
-        *OBJECT_KEY,
-        *extra,
+        *kept,
         F.col("rec.date").alias("rec_date"),
         F.col("rec.datatype").alias("rec_datatype"),
         F.col("rec.station").alias("rec_station"),

@@ -31,8 +31,8 @@ def test_a_busy_month_is_written_by_several_tasks(spark):
             os.path.join(jobs.new_workspace(spark, "layout").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
         )
         table.replace_all(df)
-        busy = glob.glob(os.path.join(table.path, "slot=*", "ingestion_date_month=2024-01-01", "*.parquet"))
-        quiet = glob.glob(os.path.join(table.path, "slot=*", "ingestion_date_month=2024-02-01", "*.parquet"))
+        busy = glob.glob(os.path.join(table.path, "ingestion_date_month=2024-01-01", "*.parquet"))
+        quiet = glob.glob(os.path.join(table.path, "ingestion_date_month=2024-02-01", "*.parquet"))
         assert len(busy) > 1
         assert len(quiet) == 1
         assert Counter(tuple(r) for r in table.read(spark).collect()) == Counter(rows)
@@ -81,14 +81,15 @@ def test_keyed_replacement_is_the_same_by_month_or_by_day(spark, unit):
     assert Counter(tuple(r) for r in table.read_dates(spark, [d1, None]).collect()) == Counter(
         [r for r in want.elements() if r[4] in (d1, None)]
     )
-    folders = {os.path.basename(f) for f in glob.glob(os.path.join(table.path, "slot=*", "ingestion_date_*"))}
+    folders = {os.path.basename(f) for f in glob.glob(os.path.join(table.path, "ingestion_date_*"))}
     if unit == "day":
         assert "ingestion_date_day=2024-01-30" in folders and "ingestion_date_day=2024-01-31" in folders
     else:
         assert "ingestion_date_month=2024-01-01" in folders
 
 
-def test_a_replacement_that_stops_before_its_commit_changes_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("step", ["_write", "_publish", "_clear", "_forget_prepared"])
+def test_a_stopped_replacement_is_finished_or_repeated(spark, monkeypatch, step):
     d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 2, 1)
     rows = [("S1", d1, "TMAX", Decimal(1), d1), ("S2", d2, "TMAX", Decimal(2), d2), ("S1", d3, "TMAX", Decimal(3), d3)]
     table = DatePartitionedTable(
@@ -108,23 +109,47 @@ def test_a_replacement_that_stops_before_its_commit_changes_nothing(spark, monke
 
     table.replace_all(spark.createDataFrame(rows, schemas.RAW_READINGS))
     with monkeypatch.context() as patched:
-        patched.setattr(DatePartitionedTable, "_commit", stop)
+        patched.setattr(DatePartitionedTable, step, stop)
         with pytest.raises(KeyboardInterrupt):
             replace(7)
-    assert contents() == Counter(rows)
-    for value in (8, 8, 9):  # S1's February rows stay gone although a spare slot still holds them
+    if step in ("_write", "_publish"):
+        assert contents() == Counter(rows)
+    if step != "_write":
+        table.ensure(spark)
+        assert contents() == Counter([rows[1], ("S1", d1, "TMIN", Decimal(7), d1)])
+    for value in (8, 8, 9):  # the emptied February partition stays empty
         replace(value)
         assert contents() == Counter([rows[1], ("S1", d1, "TMIN", Decimal(value), d1)])
 
 
-def test_a_half_written_commit_is_passed_over(spark):
+def test_a_partition_lost_while_publishing_comes_back(spark, monkeypatch):
+    """Between removing old files and moving new ones in, a partition can be missing."""
     rows = _rows(2, 3)
     table = DatePartitionedTable(
-        os.path.join(jobs.new_workspace(spark, "half").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
+        os.path.join(jobs.new_workspace(spark, "lost").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
     )
     table.replace_all(spark.createDataFrame(rows, schemas.RAW_READINGS))
-    with open(os.path.join(table.path, "_commits", "1"), "w") as half:
-        half.write('{"ingestion_date_mon')
-    assert table.read(spark).count() == len(rows)
-    table.replace_all(spark.createDataFrame(rows[:1], schemas.RAW_READINGS))
-    assert table.read(spark).count() == 1
+    touched = spark.createDataFrame([("S000", rows[0][4])], "station_id string, ingestion_date date")
+    new = spark.createDataFrame([], schemas.RAW_READINGS)
+    with monkeypatch.context() as patched:
+        patched.setattr(DatePartitionedTable, "_publish", lambda *_: None)
+        table.replace_keyed_rows(spark, ["station_id", "ingestion_date"], touched, new)
+    table._clear(spark, dt.date(2024, 1, 1))
+    assert table.read(spark).count() == 0
+    table.replace_keyed_rows(spark, ["station_id", "ingestion_date"], touched, new)
+    assert Counter(tuple(r) for r in table.read(spark).collect()) == Counter(rows[1:])
+
+
+def test_replacing_everything_drops_an_unfinished_copy(spark, monkeypatch):
+    rows = _rows(2, 3)
+    table = DatePartitionedTable(
+        os.path.join(jobs.new_workspace(spark, "dropped").root, "raw"), schemas.RAW_READINGS, "ingestion_date"
+    )
+    table.ensure(spark)
+    keyed = spark.createDataFrame(rows, schemas.RAW_READINGS)
+    with monkeypatch.context() as patched:
+        patched.setattr(DatePartitionedTable, "_publish", lambda *_: None)
+        table.replace_keyed_rows(spark, ["station_id", "ingestion_date"], keyed, keyed)
+    table.replace_all(keyed.limit(0))
+    table.ensure(spark)
+    assert table.read(spark).count() == 0

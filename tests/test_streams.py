@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationlake import schemas
-from stationlake.operators import staging
+from stationlake.operators import marts, requests, staging
 from stationlake.plans import streams as plans
 from stationlake.sinks.partitions import DatePartitionedTable
 from stationlake.sources import bronze
 from stationlake.sources import tables as src
+from stationlake.streaming import answers as answer_stream
 from stationlake.streaming import jobs as streams
 from tests import helpers
 
@@ -118,17 +119,17 @@ def test_late_alerts_read_a_table_held_as_a_folder(spark, tables, tmp_path):
     assert from_folder.count() == plans.stream_late_reading_alerts(spark, tables).count() > 0
 
 
-def stopping_commits(monkeypatch, after):
-    """Let a number of table commits pass, then fail every further one."""
-    commit, left = DatePartitionedTable._commit, [after]
+def stopping_replacements(monkeypatch, after):
+    """Let a number of table replacements pass, then fail every further one before it is published."""
+    publish, left = DatePartitionedTable._publish, [after]
 
-    def limited(self, spark, slots):
+    def limited(self, spark):
         left[0] -= 1
         if left[0] < 0:
             raise RuntimeError("stopped")
-        commit(self, spark, slots)
+        publish(self, spark)
 
-    monkeypatch.setattr(DatePartitionedTable, "_commit", limited)
+    monkeypatch.setattr(DatePartitionedTable, "_publish", limited)
 
 
 def run_stopped_then_again(spark, monkeypatch, run, folder, schema, after):
@@ -136,7 +137,7 @@ def run_stopped_then_again(spark, monkeypatch, run, folder, schema, after):
         return streams.read_stream(spark, folder, schema, "part*.parquet", max_files_per_trigger=1)
 
     with monkeypatch.context() as patched:
-        stopping_commits(patched, after)
+        stopping_replacements(patched, after)
         with pytest.raises(StreamingQueryException):
             run(spark, source(), folder + "-out", "day")
     return run(spark, source(), folder + "-out", "day")
@@ -146,7 +147,7 @@ def test_silver_stream_stopped_in_a_batch_resumes_without_loss_or_repeats(spark,
     rows = made_up_readings(n=120, seed=8)
     folder = str(tmp_path / "in")
     write_batches(spark, rows, schemas.RAW_READINGS, folder, batches=3)
-    got = run_stopped_then_again(spark, monkeypatch, streams.stream_silver_upsert, folder, schemas.RAW_READINGS, after=2)
+    got = run_stopped_then_again(spark, monkeypatch, streams.stream_silver_upsert, folder, schemas.RAW_READINGS, after=1)
     want = staging.silver_warehouse(spark.createDataFrame(rows, schemas.RAW_READINGS))
     assert helpers.spark_rows(got) == helpers.spark_rows(want)
 
@@ -157,8 +158,51 @@ def test_bronze_stream_stopped_between_its_two_tables_resumes_without_loss_or_re
     writes = [(s, day, at + dt.timedelta(hours=h), text % h) for h in range(3) for s in ("A", "B")]
     folder = str(tmp_path / "in")
     write_batches(spark, writes, schemas.BRONZE_OBJECTS, folder, batches=3)
-    # two commits create the tables, two belong to the first batch, and the next one to the second batch's objects
+    # two replacements belong to the first batch, and the next one to the second batch's objects
     got = run_stopped_then_again(
-        spark, monkeypatch, streams.stream_bronze_to_silver_lake, folder, schemas.BRONZE_OBJECTS, after=5
+        spark, monkeypatch, streams.stream_bronze_to_silver_lake, folder, schemas.BRONZE_OBJECTS, after=3
     )
     assert sorted((r.station_id, float(r.value)) for r in got.collect()) == [("A", 2.0), ("B", 2.0)]
+
+
+def made_up_answers():
+    """Invented API answers: retries, failures, copies, and revisions that drop or add readings of other days."""
+    rnd = random.Random(11)
+    rows = []
+    for station in ("A", "B", " A"):
+        for day in (dt.date(2024, 1, 30) + dt.timedelta(days=i) for i in range(4)):
+            for later in range(3):
+                for attempt in range(1, rnd.randrange(2, 6)):
+                    records = [
+                        f'{{"date": "{day - dt.timedelta(days=rnd.randrange(3))}T00:00:00", "datatype": "{rnd.choice(["TMAX", "PRCP", "WT01"])}",'
+                        f' "value": {rnd.choice(["null", rnd.randrange(40), 900])}}}'
+                        for _ in range(rnd.randrange(4))
+                    ]
+                    text = rnd.choice(['{"results": [' + ", ".join(records) + "]}"] * 4 + ["{}", '{"results": [', None])
+                    rows.append((station, day, day + dt.timedelta(days=later), attempt, rnd.choice([200, 200, 503, None]), text, dt.datetime(2024, 2, 9)))
+    rows += rows[:9]
+    rnd.shuffle(rows)
+    return rows
+
+
+def fact_of_answers(spark, rows):
+    """The fact built at once: each station-day's payload of its latest run with a success."""
+    ok = requests.first_successes(spark.createDataFrame(rows, schemas.API_RESPONSES)).collect()
+    latest = {}
+    for r in sorted(ok, key=lambda r: r.requested_on):
+        latest[r.station_id, r.target_date] = (r.station_id, r.target_date, dt.datetime(2024, 1, 1), r._ok_body)
+    objects = spark.createDataFrame(list(latest.values()), schemas.BRONZE_OBJECTS)
+    return marts.fact_wide(staging.silver_warehouse(staging.flatten_to_raw(objects)))
+
+
+@pytest.mark.parametrize("after", [None, 3, 4, 5])
+def test_fact_from_streamed_answers_equals_one_build(spark, tmp_path, monkeypatch, after):
+    """Also when the second batch stops before its fact, its readings or its payloads are replaced."""
+    rows, folder = made_up_answers(), str(tmp_path / "in")
+    write_batches(spark, rows, schemas.API_RESPONSES, folder, batches=3 if after else 1)
+    run = answer_stream.stream_answers_to_fact_wide
+    if after:
+        got = run_stopped_then_again(spark, monkeypatch, run, folder, schemas.API_RESPONSES, after)
+    else:
+        got = run(spark, streams.read_stream(spark, folder, schemas.API_RESPONSES, "part*.parquet"), folder + "-out")
+    assert helpers.spark_rows(got) == helpers.spark_rows(fact_of_answers(spark, rows))
