@@ -121,3 +121,18 @@ def test_inventory_lists_published_files(spark, ws, tmp_path):
     walked = [os.path.join(folder, name) for folder, _, names in os.walk(ws.gold) for name in names]
     assert listed == {path: os.path.getsize(path) for path in walked} and listed
     assert inventory.list_files(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_a_backfill_that_meets_a_malformed_object_changes_nothing(spark):
+    """Station A has a new answer; B keeps an object that was cut off, made up for this test."""
+    day, text = dt.date(2024, 5, 1), '{"results": [{"date": "2024-05-01T00:00:00", "datatype": "TMAX", "value": %d}]}'
+    ws = jobs.new_workspace(spark, "malformed-kept")
+    objects = [("A", day, dt.datetime(2024, 5, 2), text % 1), ("B", day, dt.datetime(2024, 5, 2), '{"results": [')]
+    jobs.seed_store(spark, ws, spark.createDataFrame(objects, schemas.BRONZE_OBJECTS))
+    jobs.seed_raw(spark, ws, spark.createDataFrame([("A", day, "TMAX", None, day)], schemas.RAW_READINGS))
+    answers = spark.createDataFrame([("A", day, day, 1, 200, text % 2, dt.datetime(2024, 5, 3))], schemas.API_RESPONSES)
+    stations = spark.createDataFrame([("A",), ("B",)], "station_id string")
+    before = jobs.read_store(spark, ws).collect(), jobs.read_raw(spark, ws).collect()
+    with pytest.raises(jobs.InvalidObjects, match="station_id=B"):
+        jobs.backfill_warehouse(spark, ws, stations, answers, day, day)
+    assert (jobs.read_store(spark, ws).collect(), jobs.read_raw(spark, ws).collect()) == before
