@@ -66,27 +66,44 @@ def phrase_places(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_words", F.expr(f"concat({', '.join(places)})").alias("places"))
 
 
-def wrapped_matches(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def wrapped_matches(documents: DataFrame, order: dict[str, int], notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Matches in texts of several lines, by runs of as many words as the notice has.
 
-    Returns doc_id, block (the line where a run starts), label and containment.
+    ``order`` ranks the notices' words from rare to frequent.  A run that holds
+    enough of a notice holds one of its first few in that order, so only runs
+    around these are compared.  Returns doc_id, block (the line where a run starts), label
+    and containment.
     """
-    rows = [(label, sorted(set(_split(text))), len(_split(text)), ceil(CONTAINMENT * len(set(_split(text))))) for label, text in notices]
-    held = F.array_intersect(F.split(F.lower("text"), _SEPARATORS, -1), F.array(*[F.lit(w) for w in sorted({w for r in rows for w in r[1]})]))
+    rows = []
+    for label, text in notices:
+        words = sorted(set(_split(text)), key=order.get)
+        least = ceil(CONTAINMENT * len(words))
+        first = words[: len(words) - least + 1]
+        rows += [(word, label, words, first, len(_split(text)), least) for word in first]
+    index = documents.sparkSession.createDataFrame(
+        rows, "word string, label string, notice_words array<string>, first_words array<string>, length int, least int"
+    )
+    known = F.array(*[F.lit(w) for w in sorted({w for r in rows for w in r[2]})])
+    firsts = F.array(*[F.lit(w) for w in sorted({r[0] for r in rows})])
+    held = F.array_intersect(F.split(F.lower("text"), _SEPARATORS, -1), known)
     texts = documents.where(F.col("text").contains("\n")).select("doc_id", "text", held.alias("held"))
-    # a text without enough of a notice's words has no run with them
-    possible = [F.size(F.array_intersect("held", F.array(*[F.lit(w) for w in words]))) >= least for _, words, _, least in rows]
+    # each text meets a notice once, by the first of its words that the text holds
+    pairs = texts.withColumn("word", F.explode(F.array_intersect("held", firsts))).join(F.broadcast(index), "word")
+    pairs = pairs.where(F.get(F.array_intersect("first_words", "held"), F.lit(0)) == F.col("word"))
+    pairs = pairs.where(F.size(F.array_intersect("held", "notice_words")) >= F.col("least"))
+    notice = F.struct("label", "notice_words", "first_words", "length", "least")
+    pairs = tables.staged(pairs.select("doc_id", "text", notice.alias("notice")), "license-texts")
     tokens = F.transform(
         F.split("text", "\n", -1),
         lambda line, n: F.transform(F.array_remove(F.split(F.lower(line), _SEPARATORS, -1), ""), lambda word: F.struct(word.alias("word"), n.alias("line"))),
     )
-    texts = texts.where(reduce(Column.__or__, possible)).select("doc_id", "held", F.flatten(tokens).alias("tokens"))
-    texts = tables.staged(texts.select("doc_id", "held", F.col("tokens.word").alias("words"), F.col("tokens.line").alias("lines")), "license-texts")
-    index = documents.sparkSession.createDataFrame(rows, "label string, notice_words array<string>, length int, least int")
-    pairs = texts.crossJoin(F.broadcast(index)).where(F.size(F.array_intersect("held", "notice_words")) >= F.col("least"))
-    starts = "filter(sequence(0, size(words) - 1), i -> array_contains(notice_words, words[i]))"
+    texts = pairs.select("doc_id", "notice.*", F.flatten(tokens).alias("tokens"))
+    texts = texts.withColumn("words", F.col("tokens.word")).withColumn("lines", F.col("tokens.line"))
+    places = "filter(sequence(0, size(words) - 1), i -> array_contains(first_words, words[i]))"
+    around = f"array_distinct(flatten(transform({places}, i -> sequence(greatest(0, i - length + 1), i))))"
+    starts = f"filter({around}, i -> array_contains(notice_words, words[i]))"
     runs = f"transform({starts}, i -> struct(lines[i] as block, size(array_intersect(slice(words, i + 1, length), notice_words)) as common))"
-    found = pairs.select("doc_id", "label", "least", F.size("notice_words").alias("size"), F.expr(f"inline({runs})"))
+    found = texts.select("doc_id", "label", "least", F.size("notice_words").alias("size"), F.expr(f"inline({runs})"))
     return found.where("common >= least").select("doc_id", "block", "label", (F.col("common") / F.col("size")).alias("containment"))
 
 
@@ -121,7 +138,7 @@ def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] = NOTICE
     candidates = candidates.where(after >= F.col("least"))
     common = F.size(F.array_intersect("words", "notice_words"))
     matches = candidates.where(common >= F.col("least")).select("doc_id", "block", "label", (common / F.size("notice_words")).alias("containment"))
-    matches = matches.union(wrapped_matches(documents, notices))
+    matches = matches.union(wrapped_matches(documents, order, notices))
     return matches.groupBy("doc_id", "block", "label").agg(F.max("containment").alias("containment"))
 
 
