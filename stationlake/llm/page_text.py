@@ -44,7 +44,9 @@ ASIDE_WORDS = re.compile(
     r"subscribe|tags|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: Class names such as has-sidebar tell what a wrapper holds, not what it is.
+_HOLDS = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no|is)[_-]\S*", re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$))?)*)(?:>|$)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 FEATURES = ["words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_aside", "in_article"]
@@ -152,9 +154,10 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
             stack.pop()
             _, unseen, aside, article = stack[-1] if stack else ("", False, False, False)
         names = " ".join("".join(m) for m in _NAMES.findall(token[3])) if token[3] else ""
+        names = _HOLDS.sub("", names)
         within_page = name not in ("html", "body", "article", "main")
         unseen = unseen or name in UNSEEN
-        aside = aside or name in AROUND or (name == "header" and not article) or bool(within_page and names and ASIDE_WORDS.search(names))
+        aside = (aside and name != "main") or name in AROUND or (name == "header" and not article) or bool(within_page and names and ASIDE_WORDS.search(names))
         article = article or name in ARTICLE
         stack.append((name, unseen, aside, article))
     add(html[at:])
