@@ -6,6 +6,9 @@ runs; keys that no run holds are its new lines, the others only raise counts.
 Both go into a run of its own at level 0.  When a level has FAN_OUT runs, they
 are merged into one run of the next level, so a key is rewritten a logarithmic
 number of times and a lookup meets few runs.
+
+Batches arrive from the largest document ids down.  The batch in which a key is
+new therefore holds the copy of the line that stays, its keeper.
 """
 
 from __future__ import annotations
@@ -48,26 +51,23 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """An index of line keys: how many documents hold each, and the largest id among them."""
+    """An index of line keys: how many documents hold each, and the keeper, the one that does not lose it."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Index a batch of document lines; return its new keys, which no earlier run held."""
-        entries = lines.groupBy(*KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_doc"))
+        """Index a batch of document lines; return its new keys, which no earlier run held, with their keepers."""
+        entries = lines.groupBy(*KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         if runs := self._runs():
             known = reduce(DataFrame.union, [run.select(*KEY) for run in runs]).distinct()
-            new = entries.join(known, KEY, "left_anti").withColumn("is_new", F.lit(True))
-            again = entries.join(known, KEY, "left_semi").withColumn("is_new", F.lit(False))
-            entries = new.union(again)
-        else:
-            entries = entries.withColumn("is_new", F.lit(True))
+            again = entries.join(known, KEY, "left_semi").withColumn("keeper", F.lit(None).cast("long"))
+            entries = entries.join(known, KEY, "left_anti").union(again)
         run = self._write(entries)
         self.levels[0].append(run)
         self._compact()
-        return run.where("is_new").select(*KEY)
+        return run.where("keeper is not null").select(*KEY, "keeper")
 
     def merged(self) -> DataFrame:
         """All keys with their counts over every batch."""
@@ -77,8 +77,9 @@ class LineRuns:
         return [run for level in self.levels for run in level]
 
     def _merge(self, runs: list[DataFrame]) -> DataFrame:
+        """Add up counts; of the runs that hold a key, one alone names its keeper."""
         totals = reduce(DataFrame.union, runs).groupBy(*KEY)
-        return totals.agg(F.sum("documents").alias("documents"), F.max("last_doc").alias("last_doc"), F.max("is_new").alias("is_new"))
+        return totals.agg(F.sum("documents").alias("documents"), F.min("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame) -> DataFrame:
         return tables.staged(entries.repartition(*KEY).sortWithinPartitions(*KEY), "line-run")
@@ -93,42 +94,38 @@ class LineRuns:
                 self.levels[level] = []
 
 
-def drop_common_lines(documents: DataFrame) -> DataFrame:
+def drop_common_lines(documents: DataFrame, with_counts: bool = True) -> DataFrame:
     """Drop long lines that many documents share, except from the largest doc_id that holds them.
 
-    Documents are indexed in BATCHES batches of rising ids, as if they had
-    arrived in that order.  Returns the columns of ``documents`` with the new
-    text, and n_lines and n_dropped.  Null and empty texts are one empty line;
-    a null doc_id is left as it is.  Rows that share an id count as one document.
+    Documents are indexed in BATCHES batches of falling ids.  Returns the columns
+    of ``documents`` with the new text and, unless ``with_counts`` is off, n_lines
+    and n_dropped, which take the place of columns of these names.  Null and empty
+    texts are one empty line; a null doc_id is left as it is.  Rows that share an
+    id count as one document.
     """
     spark = documents.sparkSession
-    lines = tables.staged(document_lines(documents.select("doc_id", "text").where("doc_id is not null")), "document-lines")
+    ids = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    lines = tables.staged(document_lines(ids), "document-lines")
     low, high = lines.agg(F.min("doc_id"), F.max("doc_id")).first()
     index = LineRuns(spark)
     width = ((high or 0) - (low or 0)) // BATCHES + 1
-    for batch in range(BATCHES):
+    for batch in reversed(range(BATCHES)):
         first = (low or 0) + batch * width
         index.add(lines.where(F.col("doc_id").between(first, first + width - 1)))
-    common = tables.staged(index.merged().where(f"documents >= {LEAST_DOCUMENTS}").select(*KEY, "last_doc"), "common-lines")
-    drops = lines.join(common, KEY).where("doc_id != last_doc").groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("_drops"))
-
-    split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    common = tables.staged(index.merged().where(f"documents >= {LEAST_DOCUMENTS}").select(*KEY, "keeper"), "common-lines")
+    drops = lines.join(common, KEY).where("doc_id != keeper").groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("drops"))
 
     def stays(line: Column) -> Column:
-        key = line_key(line)
-        return (F.length(line) < LEAST_LENGTH) | ~F.array_contains("_drops", F.struct(*_hashes(key)))
-
-    kept = F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
-    return (
-        documents.join(drops.hint("merge"), "doc_id", "left")
-        .withColumn("_lines", split)
-        .withColumn("_kept", kept)
-        .select(
-            *[F.col(c) if c != "text" else F.array_join("_kept", "\n").alias("text") for c in documents.columns],
-            F.size("_lines").cast("long").alias("n_lines"),
-            (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
-        )
-    )
+        return (F.length(line) < LEAST_LENGTH) | ~F.array_contains("drops", F.struct(*_hashes(line_key(line))))
+
+    # the row travels as one struct, so that no column of it can clash with the new ones
+    rows = documents.select("doc_id", F.struct("*").alias("document")).join(drops.hint("merge"), "doc_id", "left")
+    rows = rows.withColumn("lines", F.split(F.coalesce("document.text", F.lit("")), "\n", -1))
+    rows = rows.withColumn("left", F.when(F.col("drops").isNull(), F.col("lines")).otherwise(F.filter("lines", stays)))
+    columns = {c: F.col("document").getField(c) for c in documents.columns} | {"text": F.array_join("left", "\n")}
+    if with_counts:
+        columns |= {"n_lines": F.size("lines").cast("long"), "n_dropped": (F.size("lines") - F.size("left")).cast("long")}
+    return rows.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def document_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:

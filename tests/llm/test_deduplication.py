@@ -79,13 +79,37 @@ def test_shared_lines_stay_only_in_the_last_document(spark):
     assert line_runs.drop_common_lines(empty(spark)).count() == 0
 
 
+def test_dropped_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [prose(k, 5 + k % 3) for k in range(12)] + ["é" * 39, "É" * 40, "é" * 40, "\u00a0" + "z" * 39, "", "  "]
+    rows = [(i, "\n".join(rng.choice(["", " ", "\t"]) + rng.choice(pool) + rng.choice(["", "\r"]) for _ in range(rng.randrange(9)))) for i in range(60)]
+    rows += [(99, " ".join(pool[:3]) * 3000)]
+    holders = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders.setdefault(line.strip(" \t\r").lower() if line.isascii() else line.strip(" \t\r"), set()).add(i)
+    common = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    assert len(common) > 5
+    found = {r.doc_id: r.text for r in line_runs.drop_common_lines(documents(spark, rows)).collect()}
+    key = {line: line.strip(" \t\r").lower() if line.isascii() else line.strip(" \t\r") for _, t in rows for line in t.split("\n")}
+    assert found == {i: "\n".join(line for line in t.split("\n") if common.get(key[line], i) == i) for i, t in rows}
+
+
+def test_columns_named_like_the_counts(spark):
+    docs = documents(spark, [(1, "a\nb")]).withColumn("n_lines", F.lit("theirs")).withColumn("drops", F.lit("theirs"))
+    assert line_runs.drop_common_lines(docs, with_counts=False).first() == docs.first()
+    counted = line_runs.drop_common_lines(docs)
+    assert counted.columns == [*docs.columns, "n_dropped"] and counted.first().n_lines == 2
+
+
 def test_runs_find_new_lines_and_merge(spark):
     runs = line_runs.LineRuns(spark)
     seen = set()
     for batch in range(7):
         texts = [prose(k, 8) for k in range(batch * 2, batch * 2 + 4)]
         lines = line_runs.document_lines(documents(spark, [(100 * batch + i, t) for i, t in enumerate(texts)]).select("doc_id", "text"))
-        assert runs.add(lines).count() == len(set(texts) - seen)
+        new = runs.add(lines).collect()
+        assert len(new) == len(set(texts) - seen) and all(r.keeper >= 100 * batch for r in new)
         seen |= set(texts)
     assert len(runs._runs()) < 7
     totals = runs.merged().agg(F.count("*"), F.sum("documents")).first()
