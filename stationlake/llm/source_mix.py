@@ -6,7 +6,8 @@ deals these quotas to the output shards: at each node the blocks of every source
 are split between the two halves as a random draw without replacement would
 split them.  Each shard then owns a range of a pseudo-random permutation of the
 source's blocks, so shards are disjoint and nothing has to be sorted or stored
-to draw them; at last each shard shuffles its own blocks.
+to draw them; at last each shard shuffles its own blocks.  A block is in the mix
+if some shard owns its place.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from stationlake.llm import tables
 from stationlake.llm.words import mix, split_words, text_slices
 
 BLOCK_WORDS = 64
+#: Shards of a small mix; a larger one has as many as keep a shard near SHARD_WORDS words (about 400 MB).
 SHARDS = 64
+SHARD_WORDS = 1 << 26
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of all words, and the most of it that one source gives as a share of its own.
@@ -93,6 +96,11 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int = SEED) -> np.ndarra
     return np.vstack([split_quotas(left, half, 2 * seed + 1), split_quotas(quotas - left, shards - half, 2 * seed + 2)])
 
 
+def shard_count(plan: pd.DataFrame) -> int:
+    """Number of shards that the planned mix is dealt to."""
+    return max(SHARDS, -(-int(plan["quota"].sum()) * BLOCK_WORDS // SHARD_WORDS))
+
+
 def permute(blocks: np.ndarray, totals: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Position of each block in a keyed permutation of 0 .. total - 1.
 
@@ -124,10 +132,11 @@ def plan_sources(sizes: DataFrame) -> pd.DataFrame:
 
 
 def draw_mix(sizes: DataFrame, plan: pd.DataFrame) -> DataFrame:
-    """The blocks of the mix: doc_id, source_size, target, shard, place, first_word, n_words.
+    """The blocks of the mix: doc_id, shard, place, piece, first_word, n_words.
 
-    A row is the part of one document in one drawn block; ``place`` orders the
-    blocks of a shard at random.  A block drawn in both passes over its source gives two rows.
+    A row is the part of one document in one drawn block.  ``place`` orders the
+    blocks of a shard at random and ``piece`` the parts of a block, by the word of
+    the source where they begin.  A block drawn in both passes over its source gives two rows.
     """
     sizes = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(STREAM_PARTS)))
     parts = sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -139,8 +148,8 @@ def draw_mix(sizes: DataFrame, plan: pd.DataFrame) -> DataFrame:
     placed = placed.join(parts, same).select(placed["doc_id"], placed["source"], "size", (F.col("before") + F.col("part_first")).alias("first"))
 
     sources = {s: i for i, s in enumerate(plan["source"].where(plan["source"].notna(), None))}
-    ends = np.cumsum(split_quotas(plan["quota"].to_numpy(np.int64), SHARDS), axis=0)
-    totals, quotas = plan["blocks"].to_numpy(np.int64), plan["quota"].to_numpy(np.int64)
+    ends = np.cumsum(split_quotas(plan["quota"].to_numpy(np.int64), shard_count(plan)), axis=0)
+    totals = plan["blocks"].to_numpy(np.int64)
     keys = mix(np.arange(1, len(plan) + 1, dtype=np.uint64) * np.uint64(SEED))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,44 +169,48 @@ def draw_mix(sizes: DataFrame, plan: pd.DataFrame) -> DataFrame:
         for turn in range(MOST_REPEATS):
             of = source[rows]
             place = permute(blocks, totals[of], mix(keys[of] + np.uint64(turn))) + turn * totals[of]
-            taken = np.flatnonzero(place < quotas[of])
-            shard = np.zeros(len(taken), np.int64)
-            for i in np.unique(of[taken]):
-                mine = of[taken] == i
-                shard[mine] = np.searchsorted(ends[:, i], place[taken][mine], "right")
+            shard = np.zeros(len(of), np.int64)
+            for i in np.unique(of):
+                shard[of == i] = np.searchsorted(ends[:, i], place[of == i], "right")
+            taken = np.flatnonzero(shard < len(ends))
             order = mix(mix(of[taken].astype(np.uint64) + np.uint64(SEED)) + place[taken].astype(np.uint64)).view(np.int64)
-            out.append((rows[taken], shard, order, (begin - first[rows])[taken], (end - begin)[taken]))
+            out.append((rows[taken], shard[taken], order, begin[taken], (begin - first[rows])[taken], (end - begin)[taken]))
         rows, *columns = (np.concatenate(c) for c in zip(*out))
         columns = [batch.column("doc_id").take(pa.array(rows)), *(pa.array(c) for c in columns)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "shard", "place", "first_word", "n_words"])
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "shard", "place", "piece", "first_word", "n_words"])
 
-    return placed.mapInArrow(draw, "doc_id long, shard long, place long, first_word long, n_words long")
+    return placed.mapInArrow(draw, "doc_id long, shard long, place long, piece long, first_word long, n_words long")
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """Build the mix as text: shard, place, doc_id, source, text; each row is one piece of a block.
+    """Build the mix as text: shard, place, piece, doc_id, source, text; each row is one piece of a block.
 
-    Shards are independent files' worth of text: ordered by ``place`` within a
-    shard, blocks of all sources follow each other at random.  Null and empty
-    texts give nothing.  Documents must have distinct ids.
+    Every shard is one partition of the result, and one file when it is written.
+    Its blocks stand in the order of ``place``, so those of all sources follow each
+    other at random, and the pieces of a block in the order of their source.  Null
+    and empty texts give nothing.  Documents must have distinct ids.
     """
     sizes = tables.staged(document_sizes(documents.select(F.col("doc_id").cast("long"), "source", "text")), "document-sizes")
-    spans = draw_mix(sizes, plan_sources(sizes))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "place", "first_word", "n_words")).alias("spans"))
+    plan = plan_sources(sizes)
+    spans = draw_mix(sizes, plan)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    out_schema = "shard long, place long, piece long, doc_id long, source string, text string"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("shard", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("source", pa.string()), ("text", pa.string())])
+        types = {"source": pa.string(), "text": pa.string()}
+        schema = pa.schema([(c, types.get(c, pa.int64())) for c in ("shard", "place", "piece", "doc_id", "source", "text")])
         for batch in text_slices(batches):
             out = []
             for doc, source, text, pieces in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source", "text", "spans"))):
                 words = text.encode().split()
                 for p in pieces:
                     piece = words[p["first_word"] : p["first_word"] + p["n_words"]]
-                    out.append((p["shard"], p["place"], doc, source, b" ".join(piece).decode()))
+                    out.append((p["shard"], p["place"], p["piece"], doc, source, b" ".join(piece).decode()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    return rows.join(spans.hint("merge"), "doc_id").mapInArrow(cut, "shard long, place long, doc_id long, source string, text string")
+    pieces = rows.join(spans.hint("merge"), "doc_id").mapInArrow(cut, out_schema)
+    return pieces.repartitionById(shard_count(plan), F.col("shard").cast("int")).sortWithinPartitions("shard", "place", "piece")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
