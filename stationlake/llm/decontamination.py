@@ -25,8 +25,12 @@ EQUAL_WORDS = 10
 #: A text is searched in stretches of this many words, so that the cost of a very long one stays in
 #: proportion to its length.
 STRETCH_WORDS = 512
-#: Seeds up to this number are broadcast (about 100 MB); more are joined by a shuffle.
-BROADCAST_SEEDS = 1_000_000
+#: Words of an item that an overlap around a seed can reach before it, and in all.
+REACH_BEFORE = OVERLAP_WORDS - min(max(mask) for mask in MASKS) - 1
+REACH = REACH_BEFORE + OVERLAP_WORDS
+#: Seeds up to this number are broadcast.  A seed carries REACH words of 8 bytes, however long its item is:
+#: with keys and headers under 300 bytes, so at most 90 MB.  More are joined by a shuffle.
+BROADCAST_SEEDS = 300_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -59,6 +63,29 @@ def _stretches(documents: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.expr(f"inline({cut})"))
 
 
+def _item_seeds(benchmark: DataFrame) -> DataFrame:
+    """Seeds of all items, each with the words that overlaps around it can reach.
+
+    Columns: item_id, seed, length (words of an overlap), around (the words),
+    before (how many of them precede the seed), lowest and highest (where
+    overlaps start, counted from the seed).  Places of an item that repeat its
+    own words give one row.
+    """
+    items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("words"))
+    items = items.where(F.size("words") >= LEAST_ITEM_WORDS)
+    seeds = items.select("*", F.expr(f"inline({_seeds('words')})").alias("at", "seed"))
+    length = f"least({OVERLAP_WORDS}, size(words))"
+    return seeds.selectExpr(
+        "item_id",
+        "seed",
+        f"{length} as length",
+        f"slice(words, greatest(at - {REACH_BEFORE}, 0) + 1, least(at, {REACH_BEFORE}) + {OVERLAP_WORDS}) as around",
+        f"least(at, {REACH_BEFORE}) as before",
+        f"greatest(-at, {OVERLAP_WORDS - REACH_BEFORE} - {length}) as lowest",
+        f"least(0, size(words) - {length} - at) as highest",
+    ).distinct()
+
+
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark text: doc_id, item_id, first_word, last_word, most_equal.
 
@@ -68,10 +95,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts of such overlaps, most_equal the equal words of the best.  Items of
     fewer than LEAST_ITEM_WORDS words, null texts and clean documents give no row.
     """
-    items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("item_words")).distinct()
-    items = items.where(F.size("item_words") >= LEAST_ITEM_WORDS)
-    seeds = items.select("*", F.expr(f"inline({_seeds('item_words')})").alias("item_at", "seed"))
-    seeds = tables.staged(seeds, "benchmark-seeds")
+    seeds = tables.staged(_item_seeds(benchmark), "benchmark-seeds")
     texts = _stretches(documents)
     positions = F.expr(f"inline({_seeds('words')})").alias("at", "seed")
     if seeds.count() <= BROADCAST_SEEDS:
@@ -80,17 +104,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         # positions are shuffled without their words; stretches with a hit get them back
         found = texts.select(F.col("doc_id").alias("_found"), F.col("begin").alias("_begin"), positions).join(seeds, "seed")
         hits = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")) & (F.col("begin") == F.col("_begin")))
-    length = f"least({OVERLAP_WORDS}, size(item_words))"
-    first = f"greatest(0, item_at - at, item_at + {min(max(mask) for mask in MASKS) + 1} - {length})"
-    last = f"least(item_at, size(item_words) - {length})"
-    starts = F.expr(f"explode(if({first} > {last}, array(), sequence({first}, {last})))").alias("item_start")
-    aligned = hits.select("doc_id", "item_id", "begin", "words", "item_words", (F.col("at") - F.col("item_at")).alias("shift"), starts)
+    starts = F.expr("explode(if(greatest(lowest, -at) > highest, array(), sequence(greatest(lowest, -at), highest)))").alias("start")
+    aligned = hits.select("doc_id", "item_id", "begin", "words", "at", "around", "before", "length", starts)
     equal = F.expr(
-        f"size(filter(zip_with(slice(words, shift + item_start + 1, {length}), slice(item_words, item_start + 1, {length}), "
-        "(a, b) -> a = b), same -> same))"
+        "size(filter(zip_with(slice(words, at + start + 1, length), slice(around, before + start + 1, length), (a, b) -> a = b), same -> same))"
     )
-    start = (F.col("begin") + F.col("shift") + F.col("item_start")).alias("start")
-    overlaps = aligned.select("doc_id", "item_id", start, equal.alias("equal"), F.expr(length).alias("length"))
+    overlaps = aligned.select("doc_id", "item_id", F.expr("begin + at + start").alias("start"), equal.alias("equal"), "length")
     return (
         overlaps.where(F.col("equal") >= F.ceil(F.col("length") * EQUAL_WORDS / OVERLAP_WORDS))
         .groupBy("doc_id", "item_id")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stationlake.llm import decontamination, license_scan, source_mix
@@ -99,6 +100,32 @@ def test_mix_takes_each_source_to_its_target(spark):
     assert source_mix.mix_documents(empty(spark)).count() == 0
 
 
+def test_shards_hold_the_dealt_blocks_in_shuffled_order(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARDS", 5)
+    docs = documents(spark, [(i, prose(i, 30 + i % 90), None, f"s{i % 3}") for i in range(200)])
+    plan = source_mix.plan_sources(source_mix.document_sizes(docs))
+    dealt = source_mix.split_quotas(plan["quota"].to_numpy(), 5)
+    shards = source_mix.mix_documents(docs).rdd.glom().collect()
+    assert len(shards) == 5
+    for n, rows in enumerate(shards):
+        order = [(r.place, r.piece) for r in rows]
+        assert {r.shard for r in rows} == {n} and order == sorted(order) and len(set(order)) == len(order)
+        blocks = {r.place: r.source for r in rows}
+        assert [list(blocks.values()).count(s) for s in plan["source"]] == dealt[n].tolist()
+        assert sum(a != b for a, b in zip(list(blocks.values()), list(blocks.values())[1:])) > 5
+
+
+def test_long_items_and_repeated_words_give_small_seeds(spark):
+    item = prose(1, 20_000).split()
+    items = [(1, " ".join(item)), (2, "la " * 5000)]
+    seeds = decontamination._item_seeds(spark.createDataFrame(items, ITEMS))
+    sizes = {r.item_id: r for r in seeds.groupBy("item_id").agg(F.count("*").alias("n"), F.max(F.size("around")).alias("words")).collect()}
+    assert sizes[1].n < 2 * len(item) and sizes[1].words == sizes[2].words == decontamination.REACH and sizes[2].n < 50
+    rows = [(1, " ".join(item[-13:])), (2, " ".join(item[:13])), (3, " ".join(item[9000:9013])), (4, "la " * 3000), (5, " ".join(item[:9]))]
+    found = decontamination.find_overlaps(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.most_equal) for r in found} == {(1, 1, 0, 13), (2, 1, 0, 13), (3, 1, 0, 13), (4, 2, 0, 13)}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     benchmark = spark.createDataFrame([(1, prose(500, 30))], ITEMS)
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
