@@ -45,10 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` holds two columns of node ids; nodes that are the least of their
     component have no row.  Each task first joins its own links into trees.
-    Then, in every round, the nodes below a root that has a lower one itself move
-    there, and all links of a node meet in one task, which joins them again.
-    A node has at most one link from each task, and the join by roots can be
-    split at any row, so no task grows with a component.
+    Then, in every round, the nodes below a root that has lower ones itself move
+    to the least of these, and all links of a node meet in one task, which joins
+    them again.  A node has at most one link from each task, a move makes no new
+    links, and the join by roots can be split at any row, so no task grows with a
+    component.
     """
 
     def written(edges: DataFrame) -> tuple[DataFrame, tuple]:
@@ -60,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = written(links.toDF("a", "b").where("a != b").mapInArrow(_trees, "a long, b long"))
     before = None
     while state != before and state[0]:
-        lower = edges.toDF("b", "lower").hint("merge")
+        lower = edges.toDF("b", "lower").groupBy("b").agg(F.min("lower").alias("lower")).hint("merge")
         moved = edges.join(lower, "b", "left").select("a", F.coalesce("lower", "b").alias("b"))
         before = state
         edges, state = written(moved.repartition("a").mapInArrow(_trees, "a long, b long"))

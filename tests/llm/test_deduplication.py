@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from stationlake.llm import line_runs, near_duplicates, repeated_passages
+from stationlake.llm.components import connected_components
 from tests.llm.made_texts import documents, empty, prose
 
 
@@ -66,6 +67,17 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in near_duplicates.connected_components(links).where("node != 0").collect()} == {0}
 
 
+def test_components_of_groups_linked_in_many_tasks(spark):
+    rng = random.Random(4)
+    links = [(rng.randrange(300), 1000 + rng.randrange(40)) for _ in range(500)] + [(2000 + rng.randrange(90), 2000 + rng.randrange(90)) for _ in range(60)]
+    least = {n: n for link in links for n in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(31)).collect()
+    assert sorted(map(tuple, found)) == sorted((n, low) for n, low in least.items() if n != low)
+
+
 def test_shared_lines_stay_only_in_the_last_document(spark):
     shared, rare, short = prose(5, 6), prose(6, 6), "short line"
     rows = [(i, f"{prose(i, 8)}\n  {shared.upper() if i % 2 else shared}\t\n{short}") for i in range(1, 8)]
