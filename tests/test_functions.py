@@ -20,12 +20,12 @@ def test_surrogate_key_of_text_date_and_null(spark):
         K.surrogate_key(F.lit("USW00999001")).alias("station"),
         K.surrogate_key(F.lit(dt.date(2024, 1, 1))).alias("day"),
         K.surrogate_key(F.lit(None).cast("string")).alias("null"),
-        K.surrogate_key(F.lit("USW00094728"), F.lit(dt.date(2024, 1, 1))).alias("pair"),
+        K.surrogate_key(F.lit("HILL-31"), F.lit(dt.date(2024, 1, 1))).alias("pair"),
     )
     assert row.station == "5fff7702d6ddb76106b8b1595479e038"
     assert row.day == "f867f4b1ba30bf4bbed342c32b89110c"
     assert row.null == "f14cc5cdce0420f4a5a6b6d9d7b85f39"
-    assert row.pair == "0115466bc4b26011dc59c2657ea4586c"
+    assert row.pair == "9f5d26823cae43b42508c1a3237257dd"
 
 
 def test_surrogate_key_keeps_null_position(spark):
@@ -38,8 +38,8 @@ def test_surrogate_key_keeps_null_position(spark):
 
 
 def test_object_key(spark):
-    row = one(spark, K.object_key(F.lit("USW00094728"), F.lit(dt.date(2024, 1, 1))).alias("k"))
-    assert row.k == "raw/station_id=USW00094728/ingestion_date=2024-01-01/observations.json"
+    row = one(spark, K.object_key(F.lit("HILL-31"), F.lit(dt.date(2024, 1, 1))).alias("k"))
+    assert row.k == "raw/station_id=HILL-31/ingestion_date=2024-01-01/observations.json"
 
 
 def test_calendar_parts(spark):
@@ -103,10 +103,10 @@ def test_json_validity(spark):
 def test_record_station_prefix(spark):
     row = one(
         spark,
-        P.record_station(F.lit("GHCND:USW00094728")).alias("a"),
-        P.record_station(F.lit("USW00094728")).alias("b"),
+        P.record_station(F.lit("GHCND:HILL-31")).alias("a"),
+        P.record_station(F.lit("HILL-31")).alias("b"),
     )
-    assert row.a == row.b == "USW00094728"
+    assert row.a == row.b == "HILL-31"
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from stationlake.operators import staging
 from stationlake.sources import bronze
 
 
-def objects(spark, bodies, station="USW00094728", day=dt.date(2024, 1, 1)):
+def objects(spark, bodies, station="HILL-31", day=dt.date(2024, 1, 1)):
     rows = [(station, day, dt.datetime(2024, 1, 2, 6, i), b) for i, b in enumerate(bodies)]
     return bronze.current_objects(spark.createDataFrame(rows, schemas.BRONZE_OBJECTS))
 

@@ -5,7 +5,7 @@ import datetime as dt
 from stationlake import schemas
 from stationlake.operators import requests
 
-STATION = "USW00094728"
+STATION = "HILL-31"
 
 
 def stations(spark, *ids):
@@ -14,27 +14,27 @@ def stations(spark, *ids):
 
 def answers(spark, rows):
     full = [
-        (s, t, r, a, status, body, dt.datetime(2024, 1, 10, 6, a))
+        (s, t, r, a, status, body, dt.datetime(2031, 6, 2, 6, a))
         for s, t, r, a, status, body in rows
     ]
     return spark.createDataFrame(full, schemas.API_RESPONSES)
 
 
 def test_a_run_requests_the_day_and_three_before(spark):
-    grid = requests.request_grid(stations(spark, STATION), [dt.date(2024, 1, 10)]).collect()
-    assert sorted(r.target_date for r in grid) == [dt.date(2024, 1, d) for d in (7, 8, 9, 10)]
+    grid = requests.request_grid(stations(spark, STATION), [dt.date(2031, 6, 2)]).collect()
+    assert sorted(r.target_date for r in grid) == [dt.date(2031, 5, 30), dt.date(2031, 5, 31), dt.date(2031, 6, 1), dt.date(2031, 6, 2)]
 
 
 def test_first_answer_success_is_returned_unchanged(spark):
-    day = dt.date(2024, 1, 10)
+    day = dt.date(2031, 6, 2)
     grid = requests.request_grid(stations(spark, STATION), [day]).where(f"target_date = '{day}'")
-    log = answers(spark, [(STATION, day, day, 1, 200, '{"results": [{"value": 12.3}]}')])
+    log = answers(spark, [(STATION, day, day, 1, 200, '{"results": [{"datatype": "SNOW", "value": 3}]}')])
     row = requests.resolve_requests(grid, log).first()
-    assert (row.attempts, row.outcome, row.body, row.record_count) == (1, "ok", '{"results": [{"value": 12.3}]}', 1)
+    assert (row.attempts, row.outcome, row.body, row.record_count) == (1, "ok", '{"results": [{"datatype": "SNOW", "value": 3}]}', 1)
 
 
 def test_retries_then_fails_after_max_attempts(spark):
-    day = dt.date(2024, 1, 10)
+    day = dt.date(2031, 6, 2)
     grid = requests.request_grid(stations(spark, STATION), [day]).where(f"target_date = '{day}'")
     # Made-up error answers: a timeout, a rate limit and a truncated success.
     log = answers(
@@ -53,7 +53,7 @@ def test_retries_then_fails_after_max_attempts(spark):
 
 
 def test_success_on_a_retry(spark):
-    day = dt.date(2024, 1, 10)
+    day = dt.date(2031, 6, 2)
     grid = requests.request_grid(stations(spark, STATION), [day]).where(f"target_date = '{day}'")
     log = answers(spark, [(STATION, day, day, 1, 503, "{}"), (STATION, day, day, 2, 200, "{}")])
     row = requests.resolve_requests(grid, log).first()
