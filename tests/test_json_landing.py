@@ -42,6 +42,13 @@ def test_station_ids_survive_as_folder_names_and_objects_are_replaced(spark, tmp
     assert [(int(r.value), r.ingestion_date) for r in rows if r.station_id == "007"] == [(70, DAY)]
 
 
+def test_each_object_is_one_file_at_the_place_that_its_key_names(spark, tmp_path):
+    bodies = {"A": '{"results": []}', "b-1": '{"results": [' + RECORD % 1 + ",\n" + RECORD % 2 + "]}"}
+    land_json(spark.createDataFrame([(s, DAY, AT, b) for s, b in bodies.items()], schemas.BRONZE_OBJECTS), str(tmp_path / "raw"))
+    files = {str(f.relative_to(tmp_path)): f.read_text() for f in tmp_path.rglob("*") if f.is_file()}
+    assert files == {f"raw/station_id={s}/ingestion_date=2024-05-01/observations.json": b for s, b in bodies.items()}
+
+
 @pytest.mark.parametrize("body", ['{"results": [', "", "{} x"])  # cut off or otherwise broken on purpose
 def test_malformed_payloads_fail_on_landing_and_on_reading(spark, tmp_path, body):
     rows = spark.createDataFrame([("A", DAY, AT, body)], schemas.BRONZE_OBJECTS)
