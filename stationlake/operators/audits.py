@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import dates as D
@@ -76,27 +76,25 @@ def revision_audit(raw: DataFrame) -> DataFrame:
 
 
 def tie_conflicts(raw: DataFrame) -> DataFrame:
-    """Readings whose latest ingestion date holds two or more distinct values."""
+    """Readings whose latest ingestion date holds two or more distinct values.
+
+    Each reading's versions are walked from the latest date and largest value
+    down, so the first one is what silver keeps.  Only further values of that
+    date are counted: one sort serves all, and a task holds no table of readings.
+    """
     valued = by_station_day(raw.where(F.col("value").isNotNull()))
-    per_date = valued.groupBy(*READING_KEY, "ingestion_date").agg(
-        F.count_distinct("value").alias("distinct_values"),
-        F.max("value").alias("kept_value"),
-    )
-    latest = per_date.groupBy(*READING_KEY).agg(
-        F.max(
-            F.struct(
-                F.col("ingestion_date").isNull().alias("undated"),
-                F.col("ingestion_date").alias("d"),
-                "distinct_values",
-                "kept_value",
-            )
-        ).alias("_l")
-    )
-    return latest.where(F.col("_l.distinct_values") >= 2).select(
+    versions = Window.partitionBy(*READING_KEY).orderBy(F.col("ingestion_date").desc_nulls_first(), F.col("value").desc())
+    walked = valued.select(
         *READING_KEY,
-        F.col("_l.d").alias("latest_ingestion"),
-        F.col("_l.distinct_values").alias("distinct_values"),
-        F.col("_l.kept_value").alias("kept_value"),
+        "ingestion_date",
+        "value",
+        F.first("ingestion_date").over(versions).alias("latest_ingestion"),
+        F.first("value").over(versions).alias("kept_value"),
+        F.lag("value").over(versions).alias("_larger"),
+    )
+    further = walked.where(F.col("ingestion_date").eqNullSafe(F.col("latest_ingestion")) & (F.col("value") != F.col("_larger")))
+    return further.groupBy(*READING_KEY, "latest_ingestion", "kept_value").agg(F.count(F.lit(1)).alias("_further")).select(
+        *READING_KEY, "latest_ingestion", (F.col("_further") + 1).alias("distinct_values"), "kept_value"
     )
 
 
