@@ -244,8 +244,8 @@ def gap_filled_tmax(fact: DataFrame, max_gap: int = MAX_FILLED_GAP_DAYS) -> Data
     A gap is 1 to ``max_gap`` consecutive days without a known high lying
     strictly between two known days of the same station; edges and longer
     gaps stay unfilled.  Each known day looks ahead to the next known day and
-    emits the missing days in between, so the work is one window and one
-    bounded explode per gap.
+    emits itself and the missing days in between, so the work is one pass over
+    the fact: one window and one bounded explode per known day.
     """
     known = _dated(fact).where(F.col(TMAX).isNotNull()).select(
         "station_id", "observation_date", F.col(TMAX).cast("double").alias("tmax")
@@ -255,21 +255,16 @@ def gap_filled_tmax(fact: DataFrame, max_gap: int = MAX_FILLED_GAP_DAYS) -> Data
         "_next_tmax", F.lead("tmax").over(w)
     )
     span = F.datediff("_next_date", "observation_date")
-    gaps = nxt.where((span >= 2) & (span <= max_gap + 1))
-    filled = gaps.select(
-        "station_id",
-        "observation_date",
-        "tmax",
-        "_next_tmax",
-        span.alias("_span"),
-        F.explode(F.sequence(F.lit(1), span - 1)).alias("_step"),
-    ).select(
+    last_step = F.when((span >= 2) & (span <= max_gap + 1), span - 1).otherwise(0)
+    days = nxt.select("*", span.alias("_span"), F.explode(F.sequence(F.lit(0), last_step)).alias("_step"))
+    filled = F.col("_step") > 0
+    between = F.col("tmax") + (F.col("_next_tmax") - F.col("tmax")) * F.col("_step") / F.col("_span")
+    return days.select(
         "station_id",
         F.date_add("observation_date", F.col("_step")).alias("observation_date"),
-        (F.col("tmax") + (F.col("_next_tmax") - F.col("tmax")) * F.col("_step") / F.col("_span")).alias("tmax"),
-        F.lit(True).alias("filled"),
+        F.when(filled, between).otherwise(F.col("tmax")).alias("tmax"),
+        filled.alias("filled"),
     )
-    return known.withColumn("filled", F.lit(False)).unionByName(filled)
 
 
 def impute_missing_tmax(fact: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from stationlake import schemas
-from stationlake.operators import audits
+from stationlake.operators import audits, climate
 
 DAY, EARLY, LATE = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
 
@@ -26,3 +26,14 @@ def test_tie_conflicts_count_the_distinct_values_of_the_latest_date_in_one_aggre
         ("dated", LATE, 3, 3), ("undated", None, 2, 5),
     ]
     assert plan(got).count("Aggregate [") == 1
+
+
+def test_gaps_are_filled_in_one_pass_over_the_fact(spark):
+    highs = {1: 10, 2: None, 4: 16, 8: 20, 13: 5}
+    rows = [("A", DAY.replace(day=d), v) for d, v in highs.items()]
+    fact = spark.createDataFrame(rows, "station_id string, observation_date date, temp_max_c int")
+    got = climate.gap_filled_tmax(fact)
+    assert sorted((r.observation_date.day, r.tmax, r.filled) for r in got.collect()) == [
+        (1, 10, False), (2, 12, True), (3, 14, True), (4, 16, False), (5, 17, True), (6, 18, True), (7, 19, True), (8, 20, False), (13, 5, False),
+    ]
+    assert plan(got).count("LogicalRDD") + plan(got).count("LocalRelation") == 1
