@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.keys import object_key
 from stationlake.operators import audits, climate, history, landing, marts, quality, requests, sketches, staging
+from stationlake.sinks import tables as sink
+from stationlake.sinks.workspace import new_scratch
 from stationlake.sources import bronze
 from stationlake.sources import tables as src
 
@@ -302,8 +304,12 @@ def check_accepted_datatypes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide-fact keys without a parent in their dimension."""
-    silver = _silver(spark, tables_dir)
+    """Wide-fact keys without a parent in their dimension.
+
+    Silver is written once under the checkpoint folder: the fact and both
+    dimensions, which are read several times, then start from it.
+    """
+    silver = sink.replace_table(_silver(spark, tables_dir), new_scratch(spark, "silver"))
     fact = marts.fact_wide(silver)
     parents = {
         "station_key": (marts.dim_station(silver), "station_key"),

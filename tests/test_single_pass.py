@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from stationlake import schemas
 from stationlake.operators import audits, climate
+from stationlake.plans import reports
 
 DAY, EARLY, LATE = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
 
@@ -37,3 +38,9 @@ def test_gaps_are_filled_in_one_pass_over_the_fact(spark):
         (1, 10, False), (2, 12, True), (3, 14, True), (4, 16, False), (5, 17, True), (6, 18, True), (7, 19, True), (8, 20, False), (13, 5, False),
     ]
     assert plan(got).count("LogicalRDD") + plan(got).count("LocalRelation") == 1
+
+
+def test_relationship_checks_clean_the_raw_table_once(spark, tables):
+    got = reports.check_relationships(spark, tables)
+    assert got.count() == 0
+    assert not [f for f in got.inputFiles() if "raw_readings" in f]
