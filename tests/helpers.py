@@ -10,6 +10,8 @@ from pathlib import Path
 
 import duckdb
 
+from stationlake import schemas
+
 SQL_DIR = Path(__file__).resolve().parent.parent / "stationlake" / "plans" / "sql"
 
 TABLE_NAMES = ["raw_readings", "bronze_objects", "api_responses", "station_list", "run_calendar"]
@@ -42,6 +44,16 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def to_raw(spark, rows):
+    """Raw readings from (station, day, datatype, value, ingestion day), with days as ISO text."""
+
+    def day(text):
+        return dt.date.fromisoformat(text) if text else None
+
+    typed = [(s, day(o), t, decimal.Decimal(v) if v is not None else None, day(i)) for s, o, t, v, i in rows]
+    return spark.createDataFrame(typed, schemas.RAW_READINGS)
+
+
 def _norm(v):
     if v is None:
         return None

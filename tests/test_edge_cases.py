@@ -3,7 +3,7 @@
 import datetime as dt
 
 from stationlake.operators import audits, marts, quality, staging
-from tests.test_seed import to_raw
+from tests.helpers import to_raw
 
 
 def silver_rows(spark, rows):

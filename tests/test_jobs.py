@@ -9,7 +9,7 @@ import pytest
 from stationlake import schemas
 from stationlake.plans import jobs
 from stationlake.sources import inventory
-from tests.test_seed import to_raw
+from tests.helpers import to_raw
 
 D1 = dt.date(2024, 1, 1)
 D2 = dt.date(2024, 1, 2)
