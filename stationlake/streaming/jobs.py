@@ -137,30 +137,21 @@ def silver_state_table(out_dir: str, partition_unit: str = "month") -> DateParti
 def merge_silver_batch(spark: SparkSession, state: DatePartitionedTable, batch: DataFrame) -> None:
     """Fold one batch of raw rows into the per-reading latest-version state.
 
-    The batch is reduced to its best version per reading, merged with the
-    stored versions of the same readings by the same maximum, and written
-    back over those readings only.  The merge is a maximum, so it is
-    order-independent and replaying a batch is harmless.
+    The partitions that the batch falls in are replaced by the latest versions
+    of their stored rows and the batch together.  A stored reading that the
+    batch does not touch is its own latest version and stays.  The merge is a
+    maximum, so it is order-independent and replaying a batch is harmless.
     """
     valued = batch.where(F.col("value").isNotNull()).select(
         "station_id", "observation_date", "datatype",
         F.col("value").cast(schemas.WAREHOUSE_VALUE).alias("reading_value"), "ingestion_date",
     )
-    best = staging.latest_versions(valued, value_col="reading_value")
-    keys = best.select(*staging.READING_KEY)
-    dates = [r[0] for r in keys.select("observation_date").distinct().collect()]
-    if not dates:
+    parts = [r[0] for r in valued.select(state.partition_of("observation_date")).distinct().collect()]
+    if not parts:
         return
-    parts = sorted({state.partition_value(d) for d in dates}, key=lambda v: (v is None, v))
-    stored = state.read_partitions(spark, parts)
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in staging.READING_KEY])
-    match = None
-    for c in staging.READING_KEY:
-        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        match = term if match is None else match & term
-    relevant = stored.join(k, match, "left_semi")
-    merged = staging.latest_versions(relevant.unionByName(best), value_col="reading_value")
-    state.replace_keyed_rows(spark, staging.READING_KEY, keys, merged)
+    state.ensure(spark)
+    versions = state.arrange(state.read_partitions(spark, parts).unionByName(valued))
+    state.replace_partitions(spark, parts, staging.latest_versions(versions, value_col="reading_value"), arranged=True)
 
 
 def silver_from_state(state_rows: DataFrame) -> DataFrame:
@@ -179,7 +170,7 @@ def stream_silver_upsert(spark: SparkSession, source: DataFrame, out_dir: str, p
     state = silver_state_table(out_dir, partition_unit)
     state.ensure(spark)
     writer = (
-        source.writeStream.foreachBatch(each_batch(lambda df: merge_silver_batch(spark, state, df)))
+        source.writeStream.foreachBatch(lambda df, _batch_id: merge_silver_batch(spark, state, df))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
     )
     run_to_completion(writer)

@@ -54,6 +54,31 @@ def to_raw(spark, rows):
     return spark.createDataFrame(typed, schemas.RAW_READINGS)
 
 
+def counted(df):
+    """The same rows, and a counter of how often any of them was computed."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), computed
+
+
+def count_results(monkeypatch, module, name):
+    """Count the rows computed of every DataFrame that a function returns from now on; the list of counters."""
+    function, counters = getattr(module, name), []
+
+    def counting(*args, **kwargs):
+        rows, computed = counted(function(*args, **kwargs))
+        counters.append(computed)
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counters
+
+
 def _norm(v):
     if v is None:
         return None

@@ -55,6 +55,14 @@ def test_silver_upsert_equals_batch_silver(spark, tmp_path):
     assert helpers.spark_rows(got) == helpers.spark_rows(want)
 
 
+def test_a_batch_computes_each_latest_version_once(spark, tmp_path, monkeypatch):
+    state = streams.silver_state_table(str(tmp_path))
+    batch = spark.createDataFrame(made_up_readings(n=300, seed=3), schemas.RAW_READINGS).repartition(4)
+    counters = helpers.count_results(monkeypatch, staging, "latest_versions")
+    streams.merge_silver_batch(spark, state, batch)
+    assert [c.value for c in counters] == [state.read(spark).count()]
+
+
 def test_late_alerts_keep_every_late_row(spark, tmp_path):
     rows = made_up_readings(seed=5)
     write_batches(spark, rows, schemas.RAW_READINGS, str(tmp_path / "in"), batches=3)
