@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,13 +96,15 @@ def within_bound(datatype: Column | str, value: Column | str, bound: float = TEM
 
 
 def silver_warehouse(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
-                     bounded: Sequence[str] = BOUNDED_DATATYPES) -> DataFrame:
+                     bounded: Sequence[str] = BOUNDED_DATATYPES,
+                     deal: Callable[[DataFrame], DataFrame] = by_station_day) -> DataFrame:
     """Clean raw rows into one trusted reading per station, day and datatype.
 
     Order matters: null values go first, so a null revision leaves the older
     value standing; the latest remaining version is chosen next; the bound
     comes last, so an out-of-range latest revision removes the reading even
-    when an older version was valid.
+    when an older version was valid.  ``deal`` partitions the rows and must keep
+    those of a station and day together.
     """
     typed = raw.select(
         F.col("station_id").cast("string").alias("station_id"),
@@ -111,12 +113,12 @@ def silver_warehouse(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
         F.col("value").cast(schemas.WAREHOUSE_VALUE).alias("reading_value"),
         F.col("ingestion_date").cast("date").alias("ingestion_date"),
     ).where(F.col("reading_value").isNotNull())
-    # Hash-partition by station and day once: both the revision aggregate
+    # Partition by station and day once: both the revision aggregate
     # (station, day, datatype) and the wide pivot (station, day) then run in
     # this partitioning, so silver-to-fact costs one shuffle, not two.
     # Versions of one reading arrive in different loads, so a map-side
     # pre-combine would save little; a hot station still spreads over days.
-    typed = by_station_day(typed)
+    typed = deal(typed)
     latest = latest_versions(typed, value_col="reading_value")
     return latest.where(within_bound("datatype", "reading_value", bound, bounded)).select(
         *[f.name for f in schemas.SILVER_WAREHOUSE.fields]

@@ -23,7 +23,8 @@ MEASURES = [name for _, name in marts.WIDE_MEASURES]
 
 def publish_fact(spark: SparkSession, ws: jobs.Workspace) -> None:
     """Build the maintained fact and both dimensions in full from the raw table."""
-    ws.maintained_fact.replace_all(marts.fact_wide(staging.silver_warehouse(jobs.read_raw(spark, ws))))
+    silver = staging.silver_warehouse(jobs.read_raw(spark, ws), deal=ws.maintained_fact.arrange)
+    ws.maintained_fact.replace_all(marts.fact_wide(silver), arranged=True)
     _publish_dimensions(spark, ws)
 
 

@@ -32,5 +32,13 @@ def test_merged_fact_equals_a_full_build(spark, tables):
     assert incremental.load_and_merge(spark, ws, landed, [day]).count() == 0
 
 
+def test_publishing_computes_each_fact_row_once(spark, monkeypatch):
+    ws = jobs.new_workspace(spark, "once")
+    jobs.seed_raw(spark, ws, src.raw_readings(spark, helpers.tables_dir()))
+    counters = helpers.count_results(monkeypatch, marts, "fact_wide")
+    incremental.publish_fact(spark, ws)
+    assert [c.value for c in counters] == [ws.maintained_fact.read(spark).count()]
+
+
 def rows(fact):
     return {(r.station_id, r.observation_date): tuple(r[m] for m in incremental.MEASURES) for r in fact.collect()}
