@@ -26,22 +26,26 @@ DIMENSIONS_AND_FACT = ("dim_station", "dim_date", "fct_observations")
 def publish_marts(spark: SparkSession, ws: jobs.Workspace) -> DataFrame:
     """Build both star schemas from the silver views and publish everything by name.
 
+    Every station and day of warehouse silver has a fact row, so its dimensions
+    follow from the fact, and silver is computed once for all three.
+
     Returns one row for each relation: variant, relation, kind (view or table, as
     the catalog has it) and row_count, counted through the name.
     """
-    silver = jobs.stage(spark, views.publish_warehouse_silver(spark, ws.raw, f"warehouse.{SILVER}"), "silver")
+    silver = views.publish_warehouse_silver(spark, ws.raw, f"warehouse.{SILVER}")
+    fact = sink.replace_table(marts.fact_wide(silver), ws.warehouse("fact_observations"), compression="zstd")
     records = jobs.stage(spark, views.publish_lake_silver(spark, ws.bronze, f"lake.{SILVER}"), "silver_lake")
     built = {
-        ("warehouse", "dim_station"): (marts.dim_station(silver), ws.warehouse("dim_station")),
-        ("warehouse", "dim_date"): (marts.dim_date(silver, padded_names=True), ws.warehouse("dim_date")),
-        ("warehouse", "fct_observations"): (marts.fact_wide(silver), ws.warehouse("fact_observations")),
+        ("warehouse", "dim_station"): (marts.dim_station(fact), ws.warehouse("dim_station")),
+        ("warehouse", "dim_date"): (marts.dim_date(fact, padded_names=True), ws.warehouse("dim_date")),
         ("lake", "dim_station"): (marts.dim_station(records), ws.lake("dim_station")),
         ("lake", "dim_date"): (marts.dim_date(records, padded_names=False), ws.lake("dim_date")),
         ("lake", "fct_observations"): (marts.fact_long(records), ws.gold_fact),
     }
     sink.publish_table(spark, RAW, ws.raw.path, ws.raw.schema)
+    sink.publish_table(spark, "warehouse.fct_observations", ws.warehouse("fact_observations"), fact.schema)
     for (schema, relation), (mart, path) in built.items():
-        sink.replace_table(mart, path)
+        sink.replace_table(mart, path, compression="zstd")
         sink.publish_table(spark, f"{schema}.{relation}", path, mart.schema)
     names = {("warehouse", "observations"): RAW} | {(v, r): f"{v}.{r}" for v in ("warehouse", "lake") for r in (SILVER, *DIMENSIONS_AND_FACT)}
     counts = [

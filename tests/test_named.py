@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stationlake import schemas
-from stationlake.operators import staging
+from stationlake.operators import marts, staging
 from stationlake.plans import jobs, models, named, runs, views
 from stationlake.sources import bronze
 from stationlake.sources import tables as src
@@ -38,6 +38,12 @@ def test_live_lake_view_equals_silver_of_the_refreshed_store(spark, tables):
     assert helpers.spark_rows(got) != helpers.spark_rows(before)
 
 
+def test_the_fact_over_the_live_view_needs_one_shuffle(spark):
+    ws = jobs.new_workspace(spark, "one-shuffle")
+    fact = marts.fact_wide(views.publish_warehouse_silver(spark, ws.raw, "live_readings"))
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_nine_relations_answer_by_name_and_are_replaced(spark, tables):
     rows = {(r.variant, r.relation): r for r in runs.publish_named_marts(spark, tables).collect()}
     assert set(rows) == {(v, r) for v in ("warehouse", "lake") for r in RELATIONS} - {("lake", "observations")}
