@@ -93,3 +93,12 @@ def test_replay_follows_trigger_order(spark):
     assert {(r.station_id, r.ingestion_date): r.body for r in jobs.read_store(spark, ws).collect()} == store
     got = Counter((r.station_id, r.ingestion_date) for r in jobs.read_raw(spark, ws).collect())
     assert got == partitions
+
+
+def test_replay_reads_the_answer_log_once(spark):
+    tables = helpers.tables_dir()
+    ws = jobs.new_workspace(spark, "replay-once")
+    answers, read = helpers.counted(src.api_responses(spark, tables))
+    calendar = spark.createDataFrame(CALENDAR[:2], schemas.RUN_CALENDAR)
+    jobs.replay_calendar(spark, ws, runs._configured(spark, tables), answers, calendar)
+    assert read.value == src.api_responses(spark, tables).count()
