@@ -2,10 +2,12 @@
 
 import pytest
 
+from stationlake import schemas
 from stationlake.operators import marts, staging
 from stationlake.plans import incremental, jobs, runs
 from stationlake.sources import tables as src
 from tests import helpers
+from tests.test_streams import made_up_readings
 
 
 @pytest.mark.parametrize("tables", [helpers.odd_dir(), helpers.tables_dir()])
@@ -34,7 +36,7 @@ def test_merged_fact_equals_a_full_build(spark, tables):
 
 def test_publishing_computes_each_fact_row_once(spark, monkeypatch):
     ws = jobs.new_workspace(spark, "once")
-    jobs.seed_raw(spark, ws, src.raw_readings(spark, helpers.tables_dir()))
+    jobs.seed_raw(spark, ws, spark.createDataFrame(made_up_readings(), schemas.RAW_READINGS))
     counters = helpers.count_results(monkeypatch, marts, "fact_wide")
     incremental.publish_fact(spark, ws)
     assert [c.value for c in counters] == [ws.maintained_fact.read(spark).count()]

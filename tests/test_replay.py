@@ -96,9 +96,16 @@ def test_replay_follows_trigger_order(spark):
 
 
 def test_replay_reads_the_answer_log_once(spark):
-    tables = helpers.tables_dir()
     ws = jobs.new_workspace(spark, "replay-once")
-    answers, read = helpers.counted(src.api_responses(spark, tables))
-    calendar = spark.createDataFrame(CALENDAR[:2], schemas.RUN_CALENDAR)
-    jobs.replay_calendar(spark, ws, runs._configured(spark, tables), answers, calendar)
-    assert read.value == src.api_responses(spark, tables).count()
+    runs_on = [dt.date(2024, 12, 5), dt.date(2024, 12, 3)]
+    # made-up answers without records
+    made_up = [
+        {"station_id": "A", "requested_on": day, "target_date": day - dt.timedelta(days=back), "attempt": 1, "status": 200,
+         "body": '{"results": []}', "responded_at": dt.datetime(2024, 12, 6)}
+        for day in runs_on for back in range(4)
+    ]
+    answers, read = helpers.counted(spark.createDataFrame(made_up, schemas.API_RESPONSES))
+    stations = spark.createDataFrame([("A",)], "station_id string")
+    log = jobs.replay_calendar(spark, ws, stations, answers, spark.createDataFrame(CALENDAR[:2], schemas.RUN_CALENDAR))
+    assert [r.status for r in log.collect()] == ["succeeded", "succeeded"]
+    assert read.value == len(made_up)
