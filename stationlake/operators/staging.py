@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake import schemas
 from stationlake.functions import dates as D
 from stationlake.sources import bronze
 
-READING_KEY = ["station_id", "observation_date", "datatype"]
+STATION_DAY = ["station_id", "observation_date"]
+READING_KEY = [*STATION_DAY, "datatype"]
 
 # Datatypes the temperature sanity bound applies to, and the bound itself
 # (absolute value, in the units the API reports).
@@ -28,7 +29,7 @@ def by_station_day(rows: DataFrame) -> DataFrame:
     shuffle as well as after it; partitioning first sorts once, and a
     station holding a large share of rows still spreads over its days.
     """
-    return rows.repartition("station_id", "observation_date")
+    return rows.repartition(*STATION_DAY)
 
 
 def revision_rank(ingestion_date: Column | str = "ingestion_date") -> Column:
@@ -46,29 +47,31 @@ def latest_versions(readings: DataFrame, value_col: str = "value", keep_count: b
 
     Groups by station, day and datatype (nulls group together) and keeps the
     row with the latest ingestion date, a null date counting as latest; ties
-    go to the larger value and a null value ranks lowest.  Expressed as one
-    aggregate over a struct maximum, so each task pre-reduces its rows per
-    reading before the shuffle and a reading with many versions never lands
-    whole in one task.
+    go to the larger value and a null value ranks lowest.  Each group's first row
+    in that order is kept while the sorted rows pass by, so a reading with many
+    versions is never held whole.  The day leads the sort, since station ids
+    often begin alike and are slow to tell apart.  With ``keep_count`` the
+    versions are counted too, which takes an aggregate over a struct maximum.
     """
+    if not keep_count:
+        latest_first = Window.partitionBy("observation_date", "station_id", "datatype").orderBy(
+            F.col("ingestion_date").desc_nulls_first(), F.col(value_col).desc_nulls_last()
+        )
+        ranked = readings.select(*READING_KEY, value_col, "ingestion_date", F.row_number().over(latest_first).alias("_rank"))
+        return ranked.where(F.col("_rank") == 1).drop("_rank")
     ranked = F.struct(
         F.col("ingestion_date").isNull().alias("undated"),
         F.col("ingestion_date").alias("ingestion_date"),
         F.col(value_col).isNotNull().alias("has_value"),
         F.col(value_col).alias("value"),
     )
-    aggs = [F.max(ranked).alias("_best")]
-    if keep_count:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = readings.groupBy(*READING_KEY).agg(*aggs)
-    cols = [
+    out = readings.groupBy(*READING_KEY).agg(F.max(ranked).alias("_best"), F.count(F.lit(1)).alias("versions"))
+    return out.select(
         *READING_KEY,
         F.col("_best.value").alias(value_col),
         F.col("_best.ingestion_date").alias("ingestion_date"),
-    ]
-    if keep_count:
-        cols.append("versions")
-    return out.select(*cols)
+        "versions",
+    )
 
 
 def out_of_bound(datatype: Column | str, value: Column | str, bound: float = TEMPERATURE_BOUND,
@@ -113,7 +116,7 @@ def silver_warehouse(raw: DataFrame, bound: float = TEMPERATURE_BOUND,
         F.col("value").cast(schemas.WAREHOUSE_VALUE).alias("reading_value"),
         F.col("ingestion_date").cast("date").alias("ingestion_date"),
     ).where(F.col("reading_value").isNotNull())
-    # Partition by station and day once: both the revision aggregate
+    # Partition by station and day once: both the choice of versions
     # (station, day, datatype) and the wide pivot (station, day) then run in
     # this partitioning, so silver-to-fact costs one shuffle, not two.
     # Versions of one reading arrive in different loads, so a map-side

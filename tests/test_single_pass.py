@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from stationlake import schemas
-from stationlake.operators import audits, climate
+from stationlake.operators import audits, climate, staging
 from stationlake.plans import reports
 
 DAY, EARLY, LATE = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
@@ -44,3 +44,11 @@ def test_relationship_checks_clean_the_raw_table_once(spark, tables):
     got = reports.check_relationships(spark, tables)
     assert got.count() == 0
     assert not [f for f in got.inputFiles() if "raw_readings" in f]
+
+
+def test_silver_keeps_the_latest_versions_without_an_aggregate(spark):
+    versions = [(None, "TMAX", 1, EARLY), (None, "TMAX", 2, LATE), ("A", None, 3, LATE), ("A", None, 4, LATE), ("A", "TMIN", None, LATE), ("A", "TMIN", 5, EARLY)]
+    rows = [(s, DAY, t, None if v is None else Decimal(v), d) for s, t, v, d in versions]
+    silver = staging.silver_warehouse(spark.createDataFrame(rows, schemas.RAW_READINGS))
+    assert sorted((int(r.reading_value), r.ingestion_date) for r in silver.collect()) == [(2, LATE), (4, LATE), (5, EARLY)]
+    assert "Aggregate [" not in plan(silver)
