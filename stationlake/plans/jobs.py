@@ -184,6 +184,22 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_grouped(spark: SparkSession, df: DataFrame, purpose: str, columns: Sequence[str]) -> DataFrame:
+    """Stage a DataFrame in buckets of the columns.
+
+    Later grouping by these columns, or by these and more, needs no shuffle.
+    Spark keeps buckets only for catalog tables, so the files have a name there
+    until they are read back.
+    """
+    path = new_scratch(spark, purpose)
+    name = os.path.basename(path).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").option("path", path).bucketBy(buckets, *columns).saveAsTable(name)
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 def resolve_runs(spark: SparkSession, configured: DataFrame, responses: DataFrame,
                  run_dates: Sequence[dt.date]) -> DataFrame:
     """Every request of the runs with its outcome and write time, staged once.
@@ -354,7 +370,8 @@ def build_warehouse(spark: SparkSession, ws: Workspace, gate: bool = True,
     views.publish_warehouse_silver(spark, ws.raw, "stg_observations")
     steps = [
         ModelStep("raw", lambda m: raw if raw is not None else read_raw(spark, ws)),
-        ModelStep("silver", lambda m: stage(spark, staging.silver_warehouse(m["raw"]), "silver")),
+        ModelStep("silver", lambda m: stage_grouped(
+            spark, staging.silver_warehouse(m["raw"]), "silver", staging.STATION_DAY)),
         ModelStep("dim_station", lambda m: _publish_mart(
             marts.dim_station(m["silver"]), ws.warehouse("dim_station"), "dim_station")),
         ModelStep("dim_date", lambda m: _publish_mart(

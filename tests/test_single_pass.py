@@ -4,8 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 from stationlake import schemas
-from stationlake.operators import audits, climate, staging
-from stationlake.plans import reports
+from stationlake.operators import audits, climate, marts, quality, staging
+from stationlake.plans import jobs, reports
 
 DAY, EARLY, LATE = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
 
@@ -46,6 +46,16 @@ def test_relationship_checks_clean_the_raw_table_once(spark, tables):
     assert not [f for f in got.inputFiles() if "raw_readings" in f]
 
 
+def test_silver_of_a_build_is_grouped_without_another_shuffle(spark):
+    versions = [("A", 1, EARLY), ("A", 2, LATE), ("A", 3, LATE), ("B", 4, None), ("B", 5, LATE)]
+    raw = spark.createDataFrame([(s, DAY, "TMAX", Decimal(v), d) for s, v, d in versions], schemas.RAW_READINGS)
+    silver = jobs.build_warehouse(spark, jobs.new_workspace(spark, "grouped"), gate=False, raw=raw)[1]["silver"]
+    assert sorted((r.station_id, int(r.reading_value), r.ingestion_date) for r in silver.collect()) == [("A", 3, LATE), ("B", 4, None)]
+    for grouped in (quality.unique_combination_violations(silver, staging.READING_KEY), marts.pivot_measures(silver)):
+        assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("silver_")]
+
+
 def test_silver_keeps_the_latest_versions_without_an_aggregate(spark):
     versions = [(None, "TMAX", 1, EARLY), (None, "TMAX", 2, LATE), ("A", None, 3, LATE), ("A", None, 4, LATE), ("A", "TMIN", None, LATE), ("A", "TMIN", 5, EARLY)]
     rows = [(s, DAY, t, None if v is None else Decimal(v), d) for s, t, v, d in versions]
